@@ -22,6 +22,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Small tables: list partition folders on the driver and keep small shuffles spread.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16384")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     # Use the session's shared folder when the cluster names one; tests set their own otherwise.
