@@ -69,19 +69,22 @@ def drop_undated(df: DataFrame, day: str = "start_day") -> DataFrame:
     return df.where(F.col(day).isNotNull())
 
 
-def ingest(raw: DataFrame, window, text_window: bool = False) -> DataFrame:
+def ingest(raw: DataFrame, window, text_window: bool = False, keep=()) -> DataFrame:
     """Bronze transform: parse the start day, drop undated trips, keep the window.
 
     ``DATA_INICIO`` becomes the parsed day; the other six columns stay raw text. With
     ``text_window=True`` the window compares month-first ``MM-dd-yyyy`` text instead of
-    calendar days, which admits the same season of other years.
+    calendar days, which admits the same season of other years. ``keep`` names further
+    input columns to carry along unchanged (such as the source file).
     """
     window = DateWindow.of(window)
     trips = select_trip_columns(raw, BRONZE_ORDER)
+    if keep:
+        trips = raw.select(*BRONZE_ORDER, *keep)
     dated = trips.withColumn(START_COLUMN, start_day_of(trips))
     day = F.col(START_COLUMN)
-    keep = in_text_window(day, window) if text_window else in_window(day, window)
-    return dated.where(keep)
+    admitted = in_text_window(day, window) if text_window else in_window(day, window)
+    return dated.where(admitted)
 
 
 def clean(trips: DataFrame, window) -> DataFrame:

@@ -33,7 +33,10 @@ from ridelake.operators.layers import (
     silver_rows,
     with_start_day,
 )
-from ridelake.plans.pipeline import LayerPaths, run_layer, run_pipeline, stored_report
+from ridelake.operators.quality import report_checks
+from ridelake.plans.analysis_jobs import exported_before
+from ridelake.plans.incremental import BRONZE_WITH_SOURCE, ingest_files_incrementally, refresh_report_days
+from ridelake.plans.pipeline import LayerPaths, replay_requests, run_layer, run_pipeline, stored_report
 from ridelake.plans.reference_sql import (
     MEASURES_SQL,
     gold_sql,
@@ -49,7 +52,7 @@ from ridelake.schema import (
     DateWindow,
 )
 from ridelake.sources.layers import read_layer, replace_days, workspace
-from ridelake.sources.tables import trip_log
+from ridelake.sources.tables import landing_files, run_requests, trip_log
 
 MARCH_2016 = DateWindow(_dt.date(2016, 3, 1), _dt.date(2016, 3, 31))
 YEAR_END_2015 = DateWindow(_dt.date(2015, 12, 20), _dt.date(2016, 1, 10))
@@ -397,3 +400,111 @@ def date_range_replace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DATE_RANGE_REPLACE_SQL = _stored_silver_sql("NOT (DATA_INICIO BETWEEN DATE '2016-03-16' AND DATE '2016-03-31')")
+
+# ---------------------------------------------------------------------------------------
+# Backfills, restarts, replays and incremental refreshes
+
+JUNE_2016 = DateWindow(_dt.date(2016, 6, 1), _dt.date(2016, 6, 30))
+MID_YEAR = _dt.date(2016, 7, 1)
+REFRESH_CUTOFF = _dt.datetime(2016, 7, 1, 0, 0, 0)
+
+
+def backfill_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run 2016 on files exported before July, then backfill June with every file.
+
+    The backfill replaces only June's days in bronze, silver and gold; all other days keep
+    their first-run rows, and a June day left without trips disappears.
+    """
+    paths = _paths(spark, "backfill_window")
+    trips = trip_log(spark, data_dir)
+    run_pipeline(spark, exported_before(trips, MID_YEAR), paths, YEAR_2016)
+    run_pipeline(spark, trips, paths, JUNE_2016, mode="replace")
+    return stored_report(spark, paths)
+
+
+_EXPORT_DAY_SQL = r"try_strptime(regexp_extract(src_file, '(\d{4})/(\d{2})/(\d{2})/[^/]*$', 0)[1:10], '%Y/%m/%d')::DATE"
+
+BACKFILL_WINDOW_SQL = f"""SELECT * FROM ({gold_sql(source=f"(SELECT * FROM trip_log WHERE {_EXPORT_DAY_SQL} < DATE '2016-07-01')")})
+WHERE NOT (DT_REFE BETWEEN DATE '2016-06-01' AND DATE '2016-06-30')
+UNION ALL
+SELECT * FROM ({gold_sql('2016-06-01', '2016-06-30')})"""
+
+
+def rerun_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 2016 run that stopped after bronze, over layers left by an earlier run, then restarted.
+
+    The earlier run (late December 2015 to early January 2016) leaves silver and gold with
+    days the 2016 run must not keep; the restart overwrites every layer whole.
+    """
+    paths = _paths(spark, "rerun_after_stop")
+    trips = trip_log(spark, data_dir)
+    run_pipeline(spark, trips, paths, YEAR_END_2015)
+    run_pipeline(spark, trips, paths, YEAR_2016, layers=["bronze"])
+    run_pipeline(spark, trips, paths, YEAR_2016)
+    return stored_report(spark, paths)
+
+
+RERUN_AFTER_STOP_SQL = gold_sql()
+
+
+def replay_run_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the requested runs in request order to empty layers; return the final report."""
+    paths = _paths(spark, "replay_run_requests")
+    replay_requests(spark, trip_log(spark, data_dir), paths, run_requests(spark, data_dir))
+    return stored_report(spark, paths)
+
+
+def affected_days_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the 2016 report of files landed before July, then refresh the days later files touch."""
+    paths = _paths(spark, "affected_days_refresh")
+    trips = trip_log(spark, data_dir)
+    files = landing_files(spark, data_dir)
+    early = trips.join(files.where(F.col("landed_at") < F.lit(REFRESH_CUTOFF)).select("src_file"), "src_file", "left_semi")
+    run_pipeline(spark, early, paths, YEAR_2016)
+    return refresh_report_days(trips, files, paths.gold, REFRESH_CUTOFF, YEAR_2016)
+
+
+AFFECTED_DAYS_REFRESH_SQL = f"""SELECT * FROM ({gold_sql()}) WHERE DT_REFE IN (
+  SELECT {trip_day_sql('t.DATA_INICIO')} FROM trip_log t JOIN landing_files f USING (src_file)
+  WHERE f.landed_at >= TIMESTAMP '2016-07-01 00:00:00')"""
+
+
+def incremental_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed files into bronze batch by batch, stopping twice and resuming each time."""
+    root = workspace(spark, "incremental_file_ingest")
+    bronze_path, record_path = f"{root}/bronze", f"{root}/processed_files"
+    trips = trip_log(spark, data_dir)
+    files = landing_files(spark, data_dir)
+    ingest_files_incrementally(spark, trips, files, bronze_path, record_path, max_batches=2)
+    ingest_files_incrementally(spark, trips, files, bronze_path, record_path, max_batches=3)
+    ingest_files_incrementally(spark, trips, files, bronze_path, record_path)
+    return read_layer(spark, bronze_path, BRONZE_WITH_SOURCE)
+
+
+INCREMENTAL_FILE_INGEST_SQL = f"""SELECT d AS DATA_INICIO, DATA_FIM, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, DISTANCIA, PROPOSITO, src_file
+FROM (SELECT *, {trip_day_sql('DATA_INICIO')} AS d FROM trip_log WHERE src_file IN (SELECT src_file FROM landing_files))
+WHERE d IS NOT NULL"""
+
+
+def report_invariant_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all 2016 layers, then check the stored report against silver and its own laws.
+
+    Raises when a check fails; returns one row per check.
+    """
+    paths = _paths(spark, "report_invariant_check")
+    run_pipeline(spark, trip_log(spark, data_dir), paths, YEAR_2016)
+    checks = report_checks(
+        read_layer(spark, paths.bronze, "bronze"),
+        read_layer(spark, paths.silver, "silver"),
+        read_layer(spark, paths.gold, "gold"),
+        YEAR_2016,
+    ).cache()
+    failed = [r["check_name"] for r in checks.where(~F.col("passed")).collect()]
+    if failed:
+        raise RuntimeError(f"stored run breaks the report's laws: {', '.join(failed)}")
+    return checks
+
+
+REPORT_INVARIANT_CHECK_SQL = """SELECT * FROM (VALUES ('rows_match', 0::BIGINT, TRUE), ('meeting_split', 0::BIGINT, TRUE),
+  ('category_bound', 0::BIGINT, TRUE), ('distance_order', 0::BIGINT, TRUE), ('days_in_window', 0::BIGINT, TRUE))
+  AS t(check_name, n_violations, passed)"""

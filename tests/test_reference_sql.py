@@ -39,6 +39,11 @@ CASES = {
     "parquet_scan": (rj.parquet_scan_job, rj.PARQUET_SCAN_SQL),
     "partitioned_overwrite": (rj.partitioned_overwrite_job, rj.PARTITIONED_OVERWRITE_SQL),
     "date_range_replace": (rj.date_range_replace_job, rj.DATE_RANGE_REPLACE_SQL),
+    "backfill_window": (rj.backfill_window_job, rj.BACKFILL_WINDOW_SQL),
+    "rerun_after_stop": (rj.rerun_after_stop_job, rj.RERUN_AFTER_STOP_SQL),
+    "affected_days_refresh": (rj.affected_days_refresh_job, rj.AFFECTED_DAYS_REFRESH_SQL),
+    "incremental_file_ingest": (rj.incremental_file_ingest_job, rj.INCREMENTAL_FILE_INGEST_SQL),
+    "report_invariant_check": (rj.report_invariant_check_job, rj.REPORT_INVARIANT_CHECK_SQL),
 }
 
 
