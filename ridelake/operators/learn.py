@@ -55,6 +55,11 @@ def trip_features(raw: DataFrame, window) -> DataFrame:
     )
 
 
+def _category_value(c: str):
+    """A categorical feature value: prefixed so that empty labels stay distinct and named."""
+    return F.coalesce(F.concat(F.lit("v:"), F.col(c)), F.lit("<none>"))
+
+
 def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
     """Train on labelled trips before ``split_day`` and score labelled trips from it on.
 
@@ -71,9 +76,9 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
         F.coalesce(F.col("start_hour"), F.lit(-1)).alias("start_hour"),
         "weekday",
         (fold_text(F.col("raw_purpose")) == F.lit("reuniao")).cast("int").alias("label"),
-        F.coalesce(F.col("CATEGORIA"), F.lit("<none>")).alias("f_cat"),
-        F.coalesce(F.col("LOCAL_INICIO"), F.lit("<none>")).alias("f_origin"),
-        F.coalesce(F.col("LOCAL_FIM"), F.lit("<none>")).alias("f_dest"),
+        _category_value("CATEGORIA").alias("f_cat"),
+        _category_value("LOCAL_INICIO").alias("f_origin"),
+        _category_value("LOCAL_FIM").alias("f_dest"),
         F.coalesce(F.col("DISTANCIA").cast("double"), F.lit(0.0)).alias("f_dist"),
         F.col("DISTANCIA").isNull().cast("double").alias("f_no_dist"),
     )
