@@ -51,15 +51,29 @@ def _schema_of(layer_or_schema) -> T.StructType:
     return LAYER_SCHEMA[layer_or_schema]
 
 
-def read_layer(spark: SparkSession, path: str, layer_or_schema) -> DataFrame:
+def read_layer(spark: SparkSession, path: str, layer_or_schema, window=None, day_col: str | None = None) -> DataFrame:
     """Read a stored layer with its declared schema, columns in declared order.
 
     The day comes back from the partition directory names, typed by the schema. A layer that
     was never written, or holds no partition, reads as zero rows with the same columns.
+
+    With a ``window``, only the window's day folders are listed (a glob under ``basePath``),
+    so reading a month of a table that holds years of days lists a month of folders. The
+    rows are the same as filtering the whole table on the day.
     """
     schema = _schema_of(layer_or_schema)
+    reader = spark.read.schema(schema)
+    source = path
+    if window is not None:
+        window = DateWindow.of(window)
+        if window.is_empty:
+            return spark.createDataFrame([], schema)
+        day_col = day_col or _layer_day(layer_or_schema, schema)
+        days = ",".join(d.isoformat() for d in window.days())
+        reader = reader.option("basePath", path)
+        source = f"{path.rstrip('/')}/{day_col}={{{days}}}"
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = reader.parquet(source)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
@@ -67,6 +81,13 @@ def read_layer(spark: SparkSession, path: str, layer_or_schema) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+def _layer_day(layer_or_schema, schema: T.StructType) -> str:
+    if isinstance(layer_or_schema, str):
+        return LAYER_DAY[layer_or_schema]
+    dates = [f.name for f in schema.fields if isinstance(f.dataType, T.DateType)]
+    return dates[0]
+
+
 def write_layer(df: DataFrame, path: str, day_col: str) -> int:
     """Replace the whole stored table at ``path``, partitioned by ``day_col``; returns rows written."""
     obs = Observation()
@@ -107,10 +128,10 @@ def _empty_partition(spark: SparkSession, path: str, schema: T.StructType, day_c
 def stored_days(spark: SparkSession, path: str, schema: T.StructType, day_col: str, window: DateWindow) -> set[str]:
     """The days of the window that the stored table holds, as ISO text.
 
-    Only the partition column is selected and the window is a partition filter, so Spark
-    lists directories and reads no data pages. The result is at most the window's length.
+    Only the window's day folders are listed and only the partition column is selected, so
+    Spark reads no data pages. The result is at most the window's length.
     """
-    stored = read_layer(spark, path, schema)
+    stored = read_layer(spark, path, schema, window, day_col)
     rows = (
         stored.where(F.col(day_col).between(F.lit(window.start), F.lit(window.end)))
         .select(format_day(day_col).alias("d"))
