@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.schema import REPORT_DAY
+from ridelake.sources.layers import checkpoint_dir_ready
 
 
 def approx_distinct_places(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -38,7 +39,8 @@ def heavy_origins(silver: DataFrame, share: float = 0.045) -> DataFrame:
     trips sends one row per partition to the shuffle. The counts are exact, which meets
     any error bound asked of an estimate; the total comes from the same counts.
     """
-    counts = silver.groupBy("LOCAL_INICIO").agg(F.count(F.lit(1)).alias("n_trips_est")).cache()
+    checkpoint_dir_ready(silver.sparkSession)
+    counts = silver.groupBy("LOCAL_INICIO").agg(F.count(F.lit(1)).alias("n_trips_est")).checkpoint()
     # The per-origin counts are small (one row per origin); their sum is the trip total.
     total = counts.agg(F.sum("n_trips_est")).first()[0] or 0
     return counts.where(F.col("LOCAL_INICIO").isNotNull() & (F.col("n_trips_est") >= F.lit(share * total)))

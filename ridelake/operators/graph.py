@@ -3,7 +3,9 @@
 Both are iterative DataFrame jobs over the deduplicated place graph: a trip is an edge, and
 edges are aggregated to one row per place pair before iterating, so a hub place carries one
 row per neighbour, never one per trip. Lineage is cut with ``DataFrame.checkpoint()`` into
-the cluster's shared checkpoint folder every few iterations.
+the cluster's shared checkpoint folder every few iterations; iterations in between are
+cached and released as soon as the next one is computed, and the result is checkpointed so
+that no cached data outlives the call.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ def connected_places(silver: DataFrame, max_iterations: int = 100, checkpoint_ev
     e = place_edges(silver).where(F.col("src") != F.col("dst")).select("src", "dst")
     links = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = places(silver).select("place", F.col("place").alias("label")).checkpoint()
+    held = None
     for i in range(max_iterations):
         offered = links.join(labels.withColumnRenamed("place", "src"), "src").select(
             F.col("dst").alias("place"), F.col("label").alias("offer")
@@ -58,9 +61,15 @@ def connected_places(silver: DataFrame, max_iterations: int = 100, checkpoint_ev
         )
         updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated.cache()
         changed = updated.where("moved").limit(1).count()
+        if held is not None:
+            held.unpersist()
+        held = updated
         labels = updated.select("place", "label")
         if changed == 0:
             break
+    labels = labels.checkpoint()
+    if held is not None:
+        held.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("place", F.col("label").alias("component"), "component_size")
 
@@ -89,6 +98,7 @@ def place_rank(
         .select("place", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .checkpoint()
     )
+    held = None
     for i in range(max_iterations):
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = (
@@ -105,7 +115,13 @@ def place_rank(
         )
         nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
         delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+        if held is not None:
+            held.unpersist()
+        held = nxt
         ranks = nxt.select("place", "has_out", "rank")
         if delta is None or delta < tolerance:
             break
-    return ranks.select("place", "rank")
+    final = ranks.select("place", "rank").checkpoint()
+    if held is not None:
+        held.unpersist()
+    return final

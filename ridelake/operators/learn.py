@@ -15,7 +15,6 @@ import datetime as _dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +91,33 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
     model = Pipeline(
         stages=[*indexers, encoder, assembler, LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.0)]
     ).fit(train)
-    scored = model.transform(test)
+    return _score_logistic(test, model, cats)
+
+
+def _score_logistic(test: DataFrame, model, cats: list[str]) -> DataFrame:
+    """Score test trips with a fitted one-hot logistic model using joins, not vector UDFs.
+
+    Each categorical feature becomes a small table (value, weight) read from the model's
+    coefficients; one-hot blocks follow the indexers' label order and end with one slot for
+    values unseen in training. The probability is the logistic function of the summed weights, all
+    in built-in expressions.
+    """
+    spark = test.sparkSession
+    lr = model.stages[-1]
+    weights = lr.coefficients.toArray().tolist()
+    scored = test
+    logit = F.lit(float(lr.intercept))
+    offset = 0
+    for i, c in enumerate(cats):
+        labels = model.stages[i].labels
+        table = spark.createDataFrame(
+            [(label, float(weights[offset + j])) for j, label in enumerate(labels)], f"v_{i} string, w_{i} double"
+        )
+        unseen = float(weights[offset + len(labels)])
+        scored = scored.join(table, F.col(c).cast("string") == F.col(f"v_{i}"), "left")
+        logit = logit + F.coalesce(F.col(f"w_{i}"), F.lit(unseen))
+        offset += len(labels) + 1
+    logit = logit + F.lit(float(weights[offset])) * F.col("f_dist") + F.lit(float(weights[offset + 1])) * F.col("f_no_dist")
     return scored.select(
         "DATA_INICIO",
         "CATEGORIA",
@@ -100,7 +125,7 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
         "LOCAL_FIM",
         "DISTANCIA",
         F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("p_meeting"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).alias("p_meeting"),
     )
 
 

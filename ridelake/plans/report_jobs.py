@@ -51,7 +51,7 @@ from ridelake.schema import (
     YEAR_2016,
     DateWindow,
 )
-from ridelake.sources.layers import read_layer, replace_days, workspace
+from ridelake.sources.layers import checkpoint_dir_ready, read_layer, replace_days, workspace
 from ridelake.sources.tables import landing_files, run_requests, trip_log
 
 MARCH_2016 = DateWindow(_dt.date(2016, 3, 1), _dt.date(2016, 3, 31))
@@ -492,13 +492,14 @@ def report_invariant_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Raises when a check fails; returns one row per check.
     """
     paths = _paths(spark, "report_invariant_check")
+    checkpoint_dir_ready(spark)
     run_pipeline(spark, trip_log(spark, data_dir), paths, YEAR_2016)
     checks = report_checks(
         read_layer(spark, paths.bronze, "bronze"),
         read_layer(spark, paths.silver, "silver"),
         read_layer(spark, paths.gold, "gold"),
         YEAR_2016,
-    ).cache()
+    ).checkpoint()
     failed = [r["check_name"] for r in checks.where(~F.col("passed")).collect()]
     if failed:
         raise RuntimeError(f"stored run breaks the report's laws: {', '.join(failed)}")

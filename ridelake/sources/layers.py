@@ -4,8 +4,8 @@
   gives an empty frame with the full schema instead of a schema-inference error.
 * :func:`write_layer` replaces the whole table, one partition directory per day.
 * :func:`replace_days` replaces only the days of a window: days with new rows are rewritten
-  by dynamic partition overwrite, and window days left without rows are emptied with Spark's
-  static partition overwrite, so Spark itself removes them.
+  by dynamic partition overwrite, and window days left without rows are emptied by
+  overwriting their folder with no rows, so Spark itself removes their data.
 
 Writes are preceded by a ``rebalance`` hint on the day column: adaptive execution then cuts a
 large day into several files of the advisory size and merges small days, instead of every
@@ -110,19 +110,18 @@ def _day_as_date(df: DataFrame, day_col: str):
 
 
 def _empty_partition(spark: SparkSession, path: str, schema: T.StructType, day_col: str, day: str) -> None:
-    """Empty one day of a stored table through a static partition overwrite with no rows."""
-    view = f"ridelake_layer_{uuid.uuid4().hex}"
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    others = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != day_col
+    """Empty one day of a stored table: overwrite that day's folder with no rows.
+
+    Spark's overwrite removes the day's data files; the folder keeps no data, so the day has
+    no rows and is no longer listed as a partition of the table.
+    """
+    others = T.StructType([f for f in schema.fields if f.name != day_col])
+    (
+        spark.createDataFrame([], others)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .parquet(f"{path.rstrip('/')}/{day_col}={day}")
     )
-    spark.sql(f"CREATE TEMPORARY VIEW `{view}` ({ddl}) USING parquet OPTIONS (path '{path}')")
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE `{view}` PARTITION (`{day_col}` = DATE'{day}') SELECT {others} WHERE false"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
 
 
 def stored_days(spark: SparkSession, path: str, schema: T.StructType, day_col: str, window: DateWindow) -> set[str]:
