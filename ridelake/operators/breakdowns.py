@@ -170,3 +170,40 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
         joined.select(REPORT_DAY, change.alias("change"), F.col("old_QT_CORR").alias("old_qt_corr"), F.col("new_QT_CORR").alias("new_qt_corr"))
         .where(F.col("change").isNotNull())
     )
+
+
+def weekly_report(silver: DataFrame) -> DataFrame:
+    """The eight report measures per ISO week (weeks start on Monday) of the start day."""
+    week = F.to_date(F.date_trunc("week", F.col("DATA_INICIO").cast("timestamp")))
+    return silver.groupBy(week.alias("week_start")).agg(*report_measures())
+
+
+def origin_share_by_day(silver: DataFrame) -> DataFrame:
+    """Per start day: trips, the busiest origin, its trips and its share of the day.
+
+    Trips are counted per (day, origin) first; the ranking window of a day then holds one
+    row per origin of that day. NULL origins count in the day's trips but are never the
+    busiest; ties go to the smaller origin name.
+    """
+    per_origin = silver.groupBy(F.col("DATA_INICIO").alias(REPORT_DAY), "LOCAL_INICIO").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    by_day = Window.partitionBy(REPORT_DAY)
+    ranked = per_origin.select(
+        REPORT_DAY,
+        "LOCAL_INICIO",
+        "n",
+        F.sum("n").over(by_day).alias("QT_CORR"),
+        F.row_number()
+        .over(by_day.orderBy(F.col("LOCAL_INICIO").isNull(), F.col("n").desc(), F.col("LOCAL_INICIO")))
+        .alias("r"),
+    )
+    return ranked.where(F.col("r") == 1).select(
+        REPORT_DAY,
+        "QT_CORR",
+        F.when(F.col("LOCAL_INICIO").isNotNull(), F.col("LOCAL_INICIO")).alias("top_origin"),
+        F.when(F.col("LOCAL_INICIO").isNotNull(), F.col("n")).otherwise(F.lit(0)).cast("long").alias("top_origin_trips"),
+        (F.when(F.col("LOCAL_INICIO").isNotNull(), F.col("n")).otherwise(F.lit(0)) / F.col("QT_CORR")).alias(
+            "top_origin_share"
+        ),
+    )

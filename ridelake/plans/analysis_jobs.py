@@ -330,3 +330,30 @@ def daily_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = daily_report(_silver(spark, data_dir), YEAR_2016, day_as_date=True)
     return learn.forecast_daily_trips(report, horizon_days=14, history_weeks=8)
 
+
+
+def weekly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's eight measures per ISO week of 2016 start days."""
+    return breakdowns.weekly_report(_silver(spark, data_dir))
+
+
+WEEKLY_REPORT_SQL = f"""WITH {silver_cte()}
+SELECT date_trunc('week', DATA_INICIO)::DATE AS week_start, {MEASURES_SQL}
+FROM silver GROUP BY 1"""
+
+
+def origin_share_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 2016 start day, the busiest origin and its share of the day's trips."""
+    return breakdowns.origin_share_by_day(_silver(spark, data_dir))
+
+
+ORIGIN_SHARE_BY_DAY_SQL = f"""WITH {silver_cte()},
+per_origin AS (SELECT DATA_INICIO AS DT_REFE, LOCAL_INICIO, count(*) AS n FROM silver GROUP BY 1, 2),
+ranked AS (SELECT *, sum(n) OVER (PARTITION BY DT_REFE) AS QT_CORR,
+             row_number() OVER (PARTITION BY DT_REFE ORDER BY LOCAL_INICIO IS NULL, n DESC, LOCAL_INICIO) AS r
+           FROM per_origin)
+SELECT DT_REFE, QT_CORR::BIGINT AS QT_CORR,
+  CASE WHEN LOCAL_INICIO IS NOT NULL THEN LOCAL_INICIO END AS top_origin,
+  (CASE WHEN LOCAL_INICIO IS NOT NULL THEN n ELSE 0 END)::BIGINT AS top_origin_trips,
+  (CASE WHEN LOCAL_INICIO IS NOT NULL THEN n ELSE 0 END) / QT_CORR AS top_origin_share
+FROM ranked WHERE r = 1"""

@@ -26,6 +26,8 @@ CASES = {
     "column_quality_profile": (aj.column_quality_profile_job, aj.COLUMN_QUALITY_PROFILE_SQL),
     "file_quality_profile": (aj.file_quality_profile_job, aj.FILE_QUALITY_PROFILE_SQL),
     "duplicate_trip_rows": (aj.duplicate_trip_rows_job, aj.DUPLICATE_TRIP_ROWS_SQL),
+    "weekly_report": (aj.weekly_report_job, aj.WEEKLY_REPORT_SQL),
+    "origin_share_by_day": (aj.origin_share_by_day_job, aj.ORIGIN_SHARE_BY_DAY_SQL),
 }
 
 
