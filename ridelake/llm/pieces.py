@@ -118,7 +118,9 @@ class PieceCodec:
         return b"".join(map(self._bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
-_codec = lru_cache(maxsize=2)(PieceCodec)
+@lru_cache(maxsize=2)
+def _codec(model: bytes) -> PieceCodec:
+    return PieceCodec(model)
 
 
 def read_model(path: str) -> bytes:

@@ -16,6 +16,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _IS_BLANK = np.zeros(256, dtype=bool)
 _IS_BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: ASCII other than letters and digits: separators where punctuation is not to matter.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
@@ -58,10 +60,10 @@ def lowered(text: np.ndarray) -> np.ndarray:
     return _LOWER[text]
 
 
-def word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(text: np.ndarray, separators: np.ndarray = _IS_BLANK) -> tuple[np.ndarray, np.ndarray]:
     """First byte, and byte after the last, of every word."""
     blank = np.ones(len(text) + 2, dtype=bool)
-    blank[1:-1] = _IS_BLANK[text]
+    blank[1:-1] = separators[text]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     return edges[0::2], edges[1::2]
 
