@@ -12,6 +12,8 @@ values of the corpus are checked; those that clash draw again until none do.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 #: Kinds in the order in which they are tried at each place.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"\b(?:(?=[a-f]*\d)[0-9a-f]{32,}|AKIA(?=[A-Z]*\d)[0-9A-Z]{16}|gh[pousr]_(?=[A-Za-z]*\d)[0-9A-Za-z]{36,}|sk-(?=[A-Za-z_-]*\d)[0-9A-Za-z_-]{20,})\b",
+    "secret": r"\b(?:[0-9a-f]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,})\b",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "number": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[-.]\d{3}[-.]\d{4}|\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?!\w)"
@@ -50,7 +52,7 @@ PATTERNS = {
 }
 PATTERN = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Cheap to look for; texts without it hold nothing that the pattern finds.
-_HINT = f"[@0-9]|[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}](?:{'|'.join(t[1:] for t in _TITLE.split('|'))})"
+_HINT = f"[@0-9]|AKIA|gh[pousr]_|sk-|[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}](?:{'|'.join(t[1:] for t in _TITLE.split('|'))})"
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
@@ -67,13 +69,13 @@ def _kind(value: Column) -> Column:
     )
 
 
-def _canonical(value: Column) -> Column:
+def _canonical(value: Column, kind: Column) -> Column:
     """What formats of one value share: digits of a number, a name without its title, lower-case addresses."""
     return (
-        F.when(_kind(value) == "number", F.regexp_replace(value, r"\D", ""))
-        .when(_kind(value) == "name", F.concat(_gender(value), F.lit(" "), F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", "")))
-        .when(_kind(value) == "email", F.lower(value))
-        .when(_kind(value) == "account", F.regexp_replace(value, " ", ""))
+        F.when(kind == "number", F.regexp_replace(value, r"\D", ""))
+        .when(kind == "name", F.concat(_gender(value), F.lit(" "), F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", "")))
+        .when(kind == "email", F.lower(value))
+        .when(kind == "account", F.regexp_replace(value, " ", ""))
         .otherwise(value)
     )
 
@@ -111,9 +113,14 @@ def _surname(syllables: list[str], digest: Column, n: Column) -> Column:
     return F.initcap(F.array_join(parts, ""))
 
 
-def surrogate(canonical: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """The surrogate's canonical form. Each attempt draws anew; names grow, so free ones never run out."""
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), F.sha2(F.concat_ws("\x1f", F.lit(key), kind, canonical, attempt), 256)), 256)
+def keyed_digest(canonical: Column, kind: Column, attempt: Column, key: str) -> Column:
+    """What a surrogate is drawn from: 64 hexadecimal digits. Each attempt draws anew."""
+    inner = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, canonical, attempt), 256)
+    return F.sha2(F.concat_ws("\x1f", F.lit(key), inner), 256)
+
+
+def surrogate(canonical: Column, kind: Column, attempt: Column, digest: Column) -> Column:
+    """The surrogate's canonical form. Names and addresses grow with each attempt, so free ones never run out."""
     octets = [F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10) for i in range(4)]
     hexadecimal = canonical.rlike("^[0-9a-f]+$")
     name = F.lit(None).cast("string")
@@ -135,6 +142,10 @@ def surrogate(canonical: Column, kind: Column, attempt: Column, key: str) -> Col
     )
 
 
+def _with_field(name: str, step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda v: v.withField(name, step(v))
+
+
 def _in_format(value: Column, kind: Column, new: Column) -> Column:
     """A canonical surrogate written as the found value was."""
     is_filled = F.when(kind == "number", r"\d").otherwise(r"[0-9A-Z]")
@@ -157,8 +168,13 @@ def _settled(values: DataFrame, key: str) -> DataFrame:
     Of values with one surrogate, the one that settled first keeps it. A surrogate that equals a
     real value is given up by all.
     """
-    drawn = surrogate(F.col("canonical"), F.col("kind"), F.col("attempt"), key).alias("new")
-    state = stored(values.withColumn("attempt", F.lit(0)).select("*", drawn), "surrogates")
+
+    def drawn(values: DataFrame) -> DataFrame:
+        of = [F.col(c) for c in ("canonical", "kind", "attempt")]
+        new = values.withColumn("digest", keyed_digest(*of, key)).withColumn("new", surrogate(*of, F.col("digest")))
+        return stored(new.drop("digest"), "surrogates")
+
+    state = drawn(values.withColumn("attempt", F.lit(0)))
     while True:
         owners = (
             state.groupBy(F.struct("kind", "new").alias("same"))
@@ -173,7 +189,7 @@ def _settled(values: DataFrame, key: str) -> DataFrame:
             return state.where("attempt > 0").select("kind", "canonical", "attempt")
         again = matching(state, clashing.withColumn("again", F.lit(1)), ["kind", "canonical"], "left")
         again = again.select("kind", "canonical", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt"))
-        state = stored(again.select("*", drawn), "surrogates")
+        state = drawn(again)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -186,7 +202,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
     found = F.coalesce(found, F.array().cast("array<string>"))
     single = docs.select("doc_id", F.xxhash64("text").alias("_text_key"), F.explode(F.array_distinct(found)).alias("value"))
-    keyed = stored(single.select("doc_id", "_text_key", _kind(F.col("value")).alias("kind"), _canonical(F.col("value")).alias("canonical")), "found-values")
+    single = single.withColumn("kind", _kind(F.col("value"))).withColumn("canonical", _canonical(F.col("value"), F.col("kind")))
+    keyed = stored(single.drop("value"), "found-values")
     retried = stored(_settled(stored(keyed.select("kind", "canonical").distinct(), "values"), key), "retried")
 
     rows = docs.withColumn("_found", found)
@@ -200,14 +217,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         rows = matching(rows.withColumn("_text_key", F.xxhash64("text")), stored(per_row, "attempts"), ["doc_id", "_text_key"], "left")
         attempts = F.col("_attempts")
 
-    def replaced(value: Column) -> Column:
-        kind, canonical = _kind(value), _canonical(value)
-        attempt = F.coalesce(F.element_at(attempts, F.concat_ws(" ", kind, canonical)), F.lit(0))
-        return _in_format(value, kind, surrogate(canonical, kind, attempt, key))
-
+    def attempt(value: Column) -> Column:
+        return F.coalesce(F.element_at(attempts, F.concat_ws(" ", value["kind"], value["canonical"])), F.lit(0))
+
+    # One step after the other over the found values: each step's result is worked out once.
+    new = F.transform("_found", lambda v: F.struct(v.alias("value"), _kind(v).alias("kind")))
+    for name, step in {
+        "canonical": lambda v: _canonical(v["value"], v["kind"]),
+        "attempt": attempt,
+        "digest": lambda v: keyed_digest(v["canonical"], v["kind"], v["attempt"], key),
+        "new": lambda v: surrogate(v["canonical"], v["kind"], v["attempt"], v["digest"]),
+    }.items():
+        new = F.transform(new, _with_field(name, step))
+    new = F.transform(new, lambda v: _in_format(v["value"], v["kind"], v["new"]))
     around = F.split("text", PATTERN, -1)
-    new = F.concat(F.transform("_found", replaced), F.array(F.lit("")))
-    text = F.array_join(F.flatten(F.zip_with(around, new, lambda a, b: F.array(a, b))), "")
+    text = F.array_join(F.flatten(F.zip_with(around, F.concat(new, F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
     changed = F.when(F.size("_found") > 0, text).otherwise(F.col("text"))
     return rows.select(*(changed.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"), F.size("_found").alias("n_replaced"))
 
