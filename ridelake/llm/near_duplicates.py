@@ -12,7 +12,8 @@ The steps, each a Spark job over the whole corpus:
    ``MISS``; survivors are confirmed on their whole shingle sets.
 4. Confirmed links join classes to components. Buckets that still hold several components
    compare every member outside the largest one with the rest, in blocks, so no link is lost
-   to step 2's shortcut and no task ever holds a whole bucket.
+   to step 2's shortcut and no task ever holds a whole bucket. Survivors are confirmed on the
+   spot, and only links that join components leave the task.
 """
 
 from __future__ import annotations
@@ -157,28 +158,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_across_components(buckets: DataFrame, labels: DataFrame, classes: DataFrame, fewest: list[int]) -> DataFrame:
-    """Surviving pairs of one bucket but of different components, each bucket compared in blocks."""
+def _links_across_components(
+    buckets: DataFrame, labels: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, fewest: list[int]
+) -> DataFrame:
+    """Links ``a, b`` that join components which share a bucket, each bucket compared in blocks."""
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        ids, block, first, last, label = (
-            group.column(c).to_numpy() for c in ("class_id", "block", "first", "last", "label")
+        ids, block, first, last, label, band = (
+            group.column(c).to_numpy() for c in ("class_id", "block", "first", "last", "label", "band")
         )
         sketches = _sketch_rows(group.column("sketch"))
+        bands = np.array(group.column("bands").to_pylist(), dtype=np.int64)
+        # A pair is compared in the first bucket that it shares.
+        earlier = bands[:, : int(np.flatnonzero(bands[0] == band[0])[0])]
+        shingles = [s.values.to_numpy() for s in group.column("shingles")]
+        size = np.array([len(s) for s in shingles])
         names, of, sizes = np.unique(label, return_inverse=True, return_counts=True)
         largest = of == sizes.argmax()
-        a, b = [], []
+        links = []
         for i in np.flatnonzero(~largest):
             others = (of != of[i]) & (largest | (np.arange(len(ids)) > i))
             if first[0] != last[0]:
                 others &= block != block[i]
             others = np.flatnonzero(others)
-            near = others[plausible(np.broadcast_to(sketches[i], (len(others), HASHES)), sketches[others], fewest)]
-            a.append(np.minimum(ids[i], ids[near]))
-            b.append(np.maximum(ids[i], ids[near]))
-        none = np.zeros(0, dtype=np.int64)
-        return pa.table({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
+            others = others[~(earlier[others] == earlier[i]).any(axis=1)]
+            for j in others[plausible(np.broadcast_to(sketches[i], (len(others), HASHES)), sketches[others], fewest)]:
+                if of[j] == of[i] or 100 * min(size[i], size[j]) < percent * max(size[i], size[j]):
+                    continue
+                shared = len(np.intersect1d(shingles[i], shingles[j], assume_unique=True))
+                if 100 * shared >= percent * (size[i] + size[j] - shared):
+                    links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    of[of == of[i]] = of[j]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     # In buckets of two, the smallest class has met every other.
     labelled = (
@@ -194,10 +207,12 @@ def _pairs_across_components(buckets: DataFrame, labels: DataFrame, classes: Dat
     )
     met = (
         labelled.join(split, "band")
-        .join(classes.select("class_id", "sketch"), "class_id")
+        .join(classes.select("class_id", "bands", "sketch"), "class_id")
+        .join(sets, "class_id")
         .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("last"), "block", "class_id", "label", "sketch")
+        .withColumns({"first": F.least("block", "other"), "last": F.greatest("block", "other")})
+        .select("band", "first", "last", "block", "class_id", "label", "bands", "sketch", "shingles")
     )
     return met.groupBy("band", "first", "last").applyInArrow(compare, "a long, b long").distinct()
 
@@ -250,7 +265,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     )
     links = stored(_confirmed(_surviving_pairs(candidates, classes, fewest), sets, percent), "links")
     labels = linked_components(links, "a", "b")
-    across = stored(_confirmed(_pairs_across_components(buckets, labels, classes, fewest), sets, percent), "more-links")
+    across = stored(_links_across_components(buckets, labels, classes, sets, percent, fewest), "more-links")
     if not across.isEmpty():
         labels = linked_components(links.unionByName(across), "a", "b")
 
