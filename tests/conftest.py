@@ -11,6 +11,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +28,10 @@ def spark():
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16384")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    # Use the shared folder that the environment names; tests set their own otherwise.
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ridelake-tests-"))
     session = builder.getOrCreate()
-    # Use the session's shared folder when the cluster names one; tests set their own otherwise.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ridelake-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
