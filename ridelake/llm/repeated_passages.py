@@ -1,8 +1,8 @@
 """Removal of passages that an earlier document already holds, by super-k-mer partitioning.
 
 A window is 50 consecutive words of one document. Each window belongs to the bucket of its
-minimiser, the smallest hash among its 4-word runs. Consecutive windows with the same minimiser
-travel to that bucket as one packed string, so each word is sent about three times, not fifty.
+minimiser, the smallest hash among its 16-word runs. Consecutive windows with the same minimiser
+travel to that bucket as one packed string, so each word is sent about four times, not fifty.
 Inside a bucket, sorting the windows shows which are equal, and the smallest document of equal
 windows owns them.
 
@@ -30,7 +30,8 @@ from ridelake.llm.shared import documents, matching, stored
 from ridelake.llm.words import one_blank, runs_of, utf8_texts, word_bounds, word_hashes
 
 WINDOW = 50
-MINIMISER_WORDS = 4
+#: Long enough that common phrases alone never make a bucket.
+MINIMISER_WORDS = 16
 CROWDED = 200
 
 ROW = ["doc_id", "text_key"]
@@ -195,7 +196,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     runs = matching(runs, stored(shared, "shared-minimisers"), ["key"])
     by_row = stored(runs.groupBy(*ROW).agg(F.collect_set(F.struct("key", "first", "windows")).alias("runs")), "shared-runs")
-    texts = stored(matching(keyed, by_row, ROW, "inner", limit=100_000), "shared-texts")
+    texts = stored(matching(keyed, by_row.select(*ROW), ROW).join(by_row, ROW), "shared-texts")
 
     packed = stored(texts.mapInArrow(_pack, "doc_id long, text_key long, key long, first long, packed binary"), "packed")
     crowded = stored(
