@@ -206,7 +206,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     words = F.split(F.col("packed").cast("string"), " ")
     single = (
-        matching(packed, crowded, ["key"])
+        # Dealt out evenly first, as each string becomes many rows.
+        matching(packed, crowded, ["key"]).repartition(*ROW, "first")
         .select(*ROW, "first", words.alias("words"))
         .select(*ROW, "first", "words", F.posexplode(F.sequence(F.lit(1), F.size("words") - WINDOW + 1)).alias("k", "at"))
         .select(*ROW, (F.col("first") + F.col("k")).alias("first"), F.md5(F.array_join(F.slice("words", F.col("at"), WINDOW), " ")).alias("window"))
