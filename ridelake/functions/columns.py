@@ -93,6 +93,18 @@ def in_window(day: Column | str, window: DateWindow) -> Column:
     return c.isNotNull() & c.between(F.lit(window.start), F.lit(window.end))
 
 
+def parsed_in_window(day: Column, window: DateWindow) -> Column:
+    """The same test for a day that is parsed from text, written so that the text is parsed once.
+
+    The distance from the window's start, in whole windows, is 0 exactly inside it.
+    """
+    window = DateWindow.of(window)
+    if window.is_empty:
+        return F.lit(False)
+    length = (window.end - window.start).days + 1
+    return F.coalesce(F.floor(F.datediff(day, F.lit(window.start)) / F.lit(length)) == 0, F.lit(False))
+
+
 def in_text_window(day: Column | str, window: DateWindow) -> Column:
     """Month-first text comparison of a day against ``MM-dd-yyyy`` bounds.
 

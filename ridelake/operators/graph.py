@@ -10,9 +10,12 @@ that no cached data outlives the call.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.components import linked_components
 from ridelake.sources.layers import checkpoint_dir_ready
 
 
@@ -36,52 +39,27 @@ def places(silver: DataFrame) -> DataFrame:
     return origins.unionByName(dests).distinct()
 
 
-def connected_places(silver: DataFrame, max_iterations: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def connected_places(silver: DataFrame) -> DataFrame:
     """Connected areas of places: ``place, component, component_size``.
 
-    Min-label propagation: every place starts with its own name as label and repeatedly
-    takes the smallest label among itself and its neighbours (edges in both directions)
-    until no label changes. The component is the smallest place name reachable.
+    Places are linked by trips in either direction. The component is the smallest place name
+    reachable, however long the chain of trips to it is.
     """
-    spark = silver.sparkSession
-    checkpoint_dir_ready(spark)
-    e = place_edges(silver).where(F.col("src") != F.col("dst")).select("src", "dst")
-    links = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = places(silver).select("place", F.col("place").alias("label")).checkpoint()
-    held = None
-    for i in range(max_iterations):
-        offered = links.join(labels.withColumnRenamed("place", "src"), "src").select(
-            F.col("dst").alias("place"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("place").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "place", "left").select(
-            "place",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("moved"),
-        )
-        updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated.cache()
-        changed = updated.where("moved").limit(1).count()
-        if held is not None:
-            held.unpersist()
-        held = updated
-        labels = updated.select("place", "label")
-        if changed == 0:
-            break
-    labels = labels.checkpoint()
-    if held is not None:
-        held.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("place", F.col("label").alias("component"), "component_size")
+    found = linked_components(place_edges(silver), "src", "dst").toDF("place", "component")
+    labels = places(silver).join(found, "place", "left").withColumn("component", F.coalesce("component", "place"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("place", "component", "component_size")
 
 
 def place_rank(
-    silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 200, checkpoint_every: int = 5
+    silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, checkpoint_every: int = 5
 ) -> DataFrame:
     """Weighted PageRank of places: ``place, rank`` (ranks sum to 1).
 
     rank(v) = (1-d)/N + d * (sum over u of rank(u) * w(u,v) / out(u) + dangling / N), where
-    places without outgoing trips spread their rank evenly. Iterates until the total
-    absolute change is below ``tolerance``.
+    places without outgoing trips spread their rank evenly. Iterates until no place's rank
+    changes by more than ``tolerance`` of itself. Changes shrink by ``damping`` at least from one
+    pass to the next, so this bounds the distance from the fixed point for any number of places.
     """
     spark = silver.sparkSession
     checkpoint_dir_ready(spark)
@@ -99,7 +77,7 @@ def place_rank(
         .checkpoint()
     )
     held = None
-    for i in range(max_iterations):
+    for i in itertools.count():
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = (
             norm.join(ranks.select(F.col("place").alias("src"), "rank"), "src")
@@ -114,7 +92,7 @@ def place_rank(
             F.col("rank").alias("previous"),
         )
         nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+        delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
         if held is not None:
             held.unpersist()
         held = nxt

@@ -16,6 +16,7 @@ from ridelake.functions.columns import (
     format_day,
     in_text_window,
     in_window,
+    parsed_in_window,
     purpose_or_unknown,
     trip_day,
     whole_distance,
@@ -59,6 +60,13 @@ def start_day_of(df: DataFrame, column: str = START_COLUMN):
     return trip_day(column)
 
 
+def starts_in(df: DataFrame, window):
+    """Whether each row starts in the window: a partition filter on stored days, one parse of text."""
+    if isinstance(df.schema[START_COLUMN].dataType, T.StringType):
+        return parsed_in_window(start_day_of(df), window)
+    return in_window(start_day_of(df), window)
+
+
 def with_start_day(df: DataFrame, name: str = "start_day") -> DataFrame:
     """Add the parsed start day as a date column."""
     return df.withColumn(name, start_day_of(df))
@@ -81,10 +89,8 @@ def ingest(raw: DataFrame, window, text_window: bool = False, keep=()) -> DataFr
     trips = select_trip_columns(raw, BRONZE_ORDER)
     if keep:
         trips = raw.select(*BRONZE_ORDER, *keep)
-    dated = trips.withColumn(START_COLUMN, start_day_of(trips))
-    day = F.col(START_COLUMN)
-    admitted = in_text_window(day, window) if text_window else in_window(day, window)
-    return dated.where(admitted)
+    admitted = in_text_window(start_day_of(trips), window) if text_window else starts_in(trips, window)
+    return trips.where(admitted).withColumn(START_COLUMN, start_day_of(trips))
 
 
 def clean(trips: DataFrame, window) -> DataFrame:
@@ -97,7 +103,7 @@ def clean(trips: DataFrame, window) -> DataFrame:
     window = DateWindow.of(window)
     trips = select_trip_columns(trips, BRONZE_ORDER)
     day = start_day_of(trips)
-    return trips.where(in_window(day, window)).select(
+    return trips.where(starts_in(trips, window)).select(
         format_day(day).alias("DATA_INICIO"),
         format_day(trip_day("DATA_FIM")).alias("DATA_FIM"),
         whole_distance("DISTANCIA").alias("DISTANCIA"),
@@ -146,7 +152,7 @@ def documented_report(raw: DataFrame, window) -> DataFrame:
     dist = documented_distance("DISTANCIA")
     purpose = F.col("PROPOSITO")
     return (
-        trips.where(in_window(day, window))
+        trips.where(starts_in(trips, window))
         .groupBy(format_day(day).alias(DOCUMENTED_REPORT_DAY))
         .agg(
             F.count(F.lit(1)).alias("QT_CORR"),
@@ -170,7 +176,7 @@ def silver_rows(raw: DataFrame, window) -> DataFrame:
     window = DateWindow.of(window)
     trips = select_trip_columns(raw, BRONZE_ORDER)
     day = start_day_of(trips)
-    return trips.where(in_window(day, window)).select(
+    return trips.where(starts_in(trips, window)).select(
         day.alias("DATA_INICIO"),
         format_day(trip_day("DATA_FIM")).alias("DATA_FIM"),
         whole_distance("DISTANCIA").alias("DISTANCIA"),

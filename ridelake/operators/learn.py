@@ -4,8 +4,8 @@
   from category, places, distance, start hour and weekday.
 * :func:`impute_distance` - distance from the route's median distance in the training days,
   falling back to the origin's, the destination's and then the overall median.
-* :func:`forecast_daily_trips` - next days' trip counts from the mean of the same weekday
-  over the last weeks of the report.
+* :func:`forecast_daily_trips` - next days' trip counts from a mean of the same weekday over
+  the whole report, in which recent weeks weigh most.
 """
 
 from __future__ import annotations
@@ -18,19 +18,17 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.columns import format_day, in_window, purpose_or_unknown, trip_day, trip_hour, whole_distance
+from ridelake.functions.columns import (
+    fold_label,
+    format_day,
+    parsed_in_window,
+    purpose_or_unknown,
+    trip_day,
+    trip_hour,
+    whole_distance,
+)
 from ridelake.schema import REPORT_DAY, DateWindow
-
-# Accented lower-case letters of Portuguese labels and their plain letters, for folding.
-ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüç"
-PLAIN = "aaaaaeeeeiiiiooooouuuuc"
-
-
-def fold_text(c) -> "F.Column":
-    """JVM-side label folding: trim white space, lower-case, drop accents and combining marks."""
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.regexp_replace(F.translate(F.lower(trimmed), ACCENTED, PLAIN), r"\p{M}", "")
-
+from ridelake.sources.layers import checkpoint_dir_ready
 
 def trip_features(raw: DataFrame, window) -> DataFrame:
     """Silver rows of a window with the model features and the raw purpose.
@@ -40,7 +38,7 @@ def trip_features(raw: DataFrame, window) -> DataFrame:
     """
     window = DateWindow.of(window)
     day = trip_day("DATA_INICIO")
-    return raw.where(in_window(day, window)).select(
+    return raw.where(parsed_in_window(day, window)).select(
         format_day(day).alias("DATA_INICIO"),
         day.alias("start_day"),
         trip_hour("DATA_INICIO").alias("start_hour"),
@@ -74,7 +72,7 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
         "DISTANCIA",
         F.coalesce(F.col("start_hour"), F.lit(-1)).alias("start_hour"),
         "weekday",
-        (fold_text(F.col("raw_purpose")) == F.lit("reuniao")).cast("int").alias("label"),
+        (fold_label("raw_purpose") == F.lit("reuniao")).cast("int").alias("label"),
         _category_value("CATEGORIA").alias("f_cat"),
         _category_value("LOCAL_INICIO").alias("f_origin"),
         _category_value("LOCAL_FIM").alias("f_dest"),
@@ -141,10 +139,13 @@ def impute_distance(features: DataFrame, split_day: _dt.date, low: int = 1, high
     train = known.where(F.col("start_day") < split)
     test = known.where(F.col("start_day") >= split)
     median = F.percentile_approx("DISTANCIA", 0.5, 1000).cast("double")
-    by_route = train.groupBy("LOCAL_INICIO", "LOCAL_FIM").agg(median.alias("route_median"))
-    by_origin = train.groupBy("LOCAL_INICIO").agg(median.alias("origin_median"))
-    by_dest = train.groupBy("LOCAL_FIM").agg(median.alias("dest_median"))
-    overall = train.agg(median.alias("m")).first()["m"] or float(low)
+    # One aggregation gives all four tables; the level says which places are set aside.
+    checkpoint_dir_ready(features.sparkSession)
+    medians = train.cube("LOCAL_INICIO", "LOCAL_FIM").agg(median.alias("median"), F.grouping_id().alias("level")).checkpoint()
+    by_route = medians.where("level = 0").select("LOCAL_INICIO", "LOCAL_FIM", F.col("median").alias("route_median"))
+    by_origin = medians.where("level = 1").select("LOCAL_INICIO", F.col("median").alias("origin_median"))
+    by_dest = medians.where("level = 2").select("LOCAL_FIM", F.col("median").alias("dest_median"))
+    overall = medians.where("level = 3").agg(F.max("median")).first()[0] or float(low)
     joined = (
         test.join(by_route, ["LOCAL_INICIO", "LOCAL_FIM"], "left")
         .join(by_origin, ["LOCAL_INICIO"], "left")
@@ -160,28 +161,30 @@ def impute_distance(features: DataFrame, split_day: _dt.date, low: int = 1, high
     )
 
 
-def forecast_daily_trips(report: DataFrame, horizon_days: int = 14, history_weeks: int = 8) -> DataFrame:
+def forecast_daily_trips(report: DataFrame, horizon_days: int = 14, half_life_weeks: int = 8) -> DataFrame:
     """Forecast trips for the ``horizon_days`` after the report's last day.
 
-    Each future day gets the mean trip count of the same weekday over the last
-    ``history_weeks`` weeks of the report (report days without trips count 0).
+    Each future day gets the weighted mean trip count of the same weekday over the whole report,
+    from its first day on; days in between without trips count 0. A day's weight halves every
+    ``half_life_weeks`` weeks back.
     Columns: ``DT_REFE date, weekday int, forecast double, n_history_days bigint``.
     """
     daily = report.select(F.col(REPORT_DAY).alias("day"), F.col("QT_CORR").alias("n"))
-    last = daily.agg(F.max("day").alias("last")).first()["last"]
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
     if last is None:
         return report.sparkSession.createDataFrame(
             [], "DT_REFE date, weekday int, forecast double, n_history_days bigint"
         )
-    first_history = last - _dt.timedelta(days=7 * history_weeks - 1)
     calendar = report.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(first_history), F.lit(last))).alias("day")
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
     )
     history = calendar.join(daily, "day", "left").select(
-        (F.weekday("day") + F.lit(1)).alias("weekday"), F.coalesce(F.col("n"), F.lit(0)).alias("n")
+        (F.weekday("day") + F.lit(1)).alias("weekday"),
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.pow(F.lit(0.5), F.datediff(F.lit(last), "day") / (7 * half_life_weeks)).alias("weight"),
     )
     per_weekday = history.groupBy("weekday").agg(
-        F.avg("n").alias("forecast"), F.count(F.lit(1)).alias("n_history_days")
+        (F.sum(F.col("n") * F.col("weight")) / F.sum("weight")).alias("forecast"), F.count(F.lit(1)).alias("n_history_days")
     )
     future = report.sparkSession.range(1).select(
         F.explode(

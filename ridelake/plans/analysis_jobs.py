@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.columns import export_day
-from ridelake.operators import approx, breakdowns, graph, learn, quality
+from ridelake.operators import approx, breakdowns, graph, learn, places, quality
 from ridelake.operators.layers import daily_report, silver_rows
 from ridelake.plans.reference_sql import (
     MEASURES_SQL,
@@ -24,7 +24,7 @@ from ridelake.plans.reference_sql import (
 )
 from ridelake.schema import YEAR_2016, DateWindow
 from ridelake.sources.layers import workspace
-from ridelake.sources.tables import landing_files, trip_log
+from ridelake.sources.tables import landing_files, read_table, trip_log
 
 MARCH_2016 = DateWindow(_dt.date(2016, 3, 1), _dt.date(2016, 3, 31))
 SPLIT_DAY = _dt.date(2016, 12, 1)
@@ -328,7 +328,7 @@ def distance_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip counts forecast for the two weeks after the 2016 report."""
     report = daily_report(_silver(spark, data_dir), YEAR_2016, day_as_date=True)
-    return learn.forecast_daily_trips(report, horizon_days=14, history_weeks=8)
+    return learn.forecast_daily_trips(report, horizon_days=14)
 
 
 
@@ -357,3 +357,15 @@ SELECT DT_REFE, QT_CORR::BIGINT AS QT_CORR,
   (CASE WHEN LOCAL_INICIO IS NOT NULL THEN n ELSE 0 END)::BIGINT AS top_origin_trips,
   (CASE WHEN LOCAL_INICIO IS NOT NULL THEN n ELSE 0 END) / QT_CORR AS top_origin_share
 FROM ranked WHERE r = 1"""
+
+
+def trip_duration_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable trip durations per 2016 start day."""
+    return places.duration_stats(trip_log(spark, data_dir), YEAR_2016)
+
+
+def place_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place spelling of both exports under its canonical name."""
+    names = ["LOCAL_INICIO", "LOCAL_FIM"]
+    exports = read_table(spark, data_dir, "trip_exports").select(*names)
+    return places.name_variants(trip_log(spark, data_dir).select(*names).unionByName(exports))

@@ -11,22 +11,28 @@ from pyspark.sql import types as T
 from ridelake.functions.columns import in_window, trip_day
 from ridelake.operators.layers import daily_report, silver_rows, start_day_of
 from ridelake.schema import BRONZE_ORDER, BRONZE_SCHEMA, REPORT_DAY, SOURCE_FILE, DateWindow
-from ridelake.sources.layers import read_layer
+from ridelake.sources.layers import read_layer, workspace
 
 BRONZE_WITH_SOURCE = T.StructType(BRONZE_SCHEMA.fields + [T.StructField(SOURCE_FILE, T.StringType(), True)])
-PROCESSED_SCHEMA = T.StructType(
+STARTED_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType(), True),
         T.StructField(SOURCE_FILE, T.StringType(), True),
         T.StructField("batch", T.LongType(), True),
     ]
 )
+FINISHED_SCHEMA = T.StructType([T.StructField("batch", T.LongType(), True)])
+
+
+def local_time(moment: _dt.datetime):
+    """A literal without time zone, to compare with landing times whatever the session's zone is."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def affected_days(raw: DataFrame, files: DataFrame, cutoff: _dt.datetime, window) -> DataFrame:
     """Start days in the window of trips from files landed at or after ``cutoff``."""
     window = DateWindow.of(window)
-    new_files = files.where(F.col("landed_at") >= F.lit(cutoff)).select(SOURCE_FILE)
+    new_files = files.where(F.col("landed_at") >= local_time(cutoff)).select(SOURCE_FILE)
     day = trip_day("DATA_INICIO")
     return (
         raw.join(new_files, SOURCE_FILE, "left_semi")
@@ -60,15 +66,14 @@ def refresh_report_days(raw: DataFrame, files: DataFrame, gold_path: str, cutoff
     )
 
 
-def _landing_order(files: DataFrame, batch_days: int) -> DataFrame:
-    """Files with a batch number: files landed within the same ``batch_days`` days form a batch."""
+def _new_batches(files: DataFrame, started: DataFrame, batch_days: int) -> DataFrame:
+    """Files of no batch yet, numbered after the last one: one batch per ``batch_days`` of landing."""
     epoch = F.lit(_dt.date(1970, 1, 1))
-    return files.select(
-        "file_id",
-        SOURCE_FILE,
-        "landed_at",
-        F.floor(F.datediff(F.to_date("landed_at"), epoch) / F.lit(batch_days)).cast("long").alias("batch"),
-    )
+    period = F.floor(F.datediff(F.to_date("landed_at"), epoch) / F.lit(batch_days)).cast("long")
+    waiting = files.join(started.select(SOURCE_FILE), SOURCE_FILE, "left_anti").withColumn("period", period)
+    first = waiting.agg(F.min("period")).first()[0] or 0
+    last = started.agg(F.max("batch")).first()[0]
+    return waiting.select("file_id", SOURCE_FILE, (F.col("period") - first + (last or 0) + 1).alias("batch"))
 
 
 def ingest_files_incrementally(
@@ -82,31 +87,37 @@ def ingest_files_incrementally(
 ) -> int:
     """Append landed files to bronze in landing order, batch by batch, each file once.
 
-    After each batch the processed files are appended to a record table. A restart first
-    reconciles the record with bronze (a batch whose append committed but whose record did
-    not is recorded, not reloaded), then continues with the files not yet recorded. No date
-    window applies; undated trips are dropped. ``max_batches`` stops early, as a stop would.
-    Returns the number of batches processed in this call.
+    A batch's number and files are recorded before its rows are written, and the number again
+    afterwards. Bronze is partitioned by start day and batch, and a batch replaces its own
+    partitions. So a stop at any moment, even halfway through a write, leaves a batch that is
+    started but not finished, and the next call loads exactly its files again.
+
+    No date window applies; undated trips are dropped. ``max_batches`` stops early, as a stop
+    would. Returns the number of batches loaded in this call.
     """
-    processed = read_layer(spark, record_path, PROCESSED_SCHEMA)
-    ordered = _landing_order(files, batch_days)
-    stored_files = read_layer(spark, bronze_path, BRONZE_WITH_SOURCE).select(SOURCE_FILE).distinct()
-    committed_unrecorded = ordered.join(stored_files, SOURCE_FILE, "left_semi").join(processed, SOURCE_FILE, "left_anti")
-    if committed_unrecorded.limit(1).count():
-        committed_unrecorded.select("file_id", SOURCE_FILE, "batch").write.mode("append").parquet(record_path)
-        processed = read_layer(spark, record_path, PROCESSED_SCHEMA)
-    pending = ordered.join(processed.select(SOURCE_FILE), SOURCE_FILE, "left_anti")
-    # The batch numbers are one per landing period: a short list, ordered on the driver.
-    batches = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()]
-    done = 0
+    started_path, finished_path = f"{record_path}/started", f"{record_path}/finished"
+    started = read_layer(spark, started_path, STARTED_SCHEMA)
+    _new_batches(files, started, batch_days).write.mode("append").parquet(started_path)
+    started = read_layer(spark, started_path, STARTED_SCHEMA)
+    pending = started.join(read_layer(spark, finished_path, FINISHED_SCHEMA), "batch", "left_anti")
+    # One number per landing period: a short list.
+    batches = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()][:max_batches]
+    if not batches:
+        return 0
+    # The log is read once for all batches of this call.
+    trips = raw.join(pending.where(F.col("batch").isin(batches)).select(SOURCE_FILE, "batch"), SOURCE_FILE)
+    trips = trips.select(start_day_of(raw).alias("DATA_INICIO"), *BRONZE_ORDER[1:], SOURCE_FILE, "batch")
+    waiting = f"{workspace(spark, 'pending-trips')}"
+    trips.where("DATA_INICIO is not null").hint("rebalance", "batch").write.partitionBy("batch").parquet(waiting)
+    schema = T.StructType([*BRONZE_WITH_SOURCE.fields, T.StructField("batch", T.LongType(), True)])
     for batch in batches:
-        if max_batches is not None and done >= max_batches:
-            break
-        batch_files = pending.where(F.col("batch") == F.lit(batch))
-        rows = raw.join(batch_files.select(SOURCE_FILE), SOURCE_FILE, "left_semi")
-        trips = rows.select(*BRONZE_ORDER, SOURCE_FILE)
-        bronze = trips.withColumn("DATA_INICIO", start_day_of(trips)).where(F.col("DATA_INICIO").isNotNull())
-        bronze.write.mode("append").partitionBy("DATA_INICIO").parquet(bronze_path)
-        batch_files.select("file_id", SOURCE_FILE, "batch").write.mode("append").parquet(record_path)
-        done += 1
-    return done
+        rows = spark.read.schema(schema).parquet(waiting).where(F.col("batch") == batch)
+        (
+            rows.hint("rebalance", "DATA_INICIO")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("DATA_INICIO", "batch")
+            .parquet(bronze_path)
+        )
+        spark.createDataFrame([(batch,)], FINISHED_SCHEMA).write.mode("append").parquet(finished_path)
+    return len(batches)

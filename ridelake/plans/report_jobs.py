@@ -35,7 +35,7 @@ from ridelake.operators.layers import (
 )
 from ridelake.operators.quality import report_checks
 from ridelake.plans.analysis_jobs import exported_before
-from ridelake.plans.incremental import BRONZE_WITH_SOURCE, ingest_files_incrementally, refresh_report_days
+from ridelake.plans.incremental import BRONZE_WITH_SOURCE, ingest_files_incrementally, local_time, refresh_report_days
 from ridelake.plans.pipeline import LayerPaths, replay_requests, run_layer, run_pipeline, stored_report
 from ridelake.plans.reference_sql import (
     MEASURES_SQL,
@@ -207,7 +207,8 @@ SILVER_TRIPS_SQL = _silver_text_sql("2016-03-01", "2016-03-31")
 
 def gold_daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold transform in memory: the 2016 daily report, day as ISO text."""
-    return daily_report(clean(trip_log(spark, data_dir), YEAR_2016), YEAR_2016)
+    report = daily_report(silver_rows(trip_log(spark, data_dir), YEAR_2016), YEAR_2016)
+    return report.withColumn("DT_REFE", format_day("DT_REFE"))
 
 
 GOLD_DAILY_REPORT_SQL = f"""WITH {silver_cte()}
@@ -406,7 +407,7 @@ DATE_RANGE_REPLACE_SQL = _stored_silver_sql("NOT (DATA_INICIO BETWEEN DATE '2016
 
 JUNE_2016 = DateWindow(_dt.date(2016, 6, 1), _dt.date(2016, 6, 30))
 MID_YEAR = _dt.date(2016, 7, 1)
-REFRESH_CUTOFF = _dt.datetime(2016, 7, 1, 0, 0, 0)
+REFRESH_CUTOFF = _dt.datetime(2016, 7, 1)
 
 
 def backfill_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +451,8 @@ RERUN_AFTER_STOP_SQL = gold_sql()
 def replay_run_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the requested runs in request order to empty layers; return the final report."""
     paths = _paths(spark, "replay_run_requests")
-    replay_requests(spark, trip_log(spark, data_dir), paths, run_requests(spark, data_dir))
+    result = replay_requests(spark, trip_log(spark, data_dir), paths, run_requests(spark, data_dir))
+    result.as_table(spark).write.parquet(f"{paths.gold.removesuffix('gold')}requests")
     return stored_report(spark, paths)
 
 
@@ -459,7 +461,7 @@ def affected_days_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "affected_days_refresh")
     trips = trip_log(spark, data_dir)
     files = landing_files(spark, data_dir)
-    early = trips.join(files.where(F.col("landed_at") < F.lit(REFRESH_CUTOFF)).select("src_file"), "src_file", "left_semi")
+    early = trips.join(files.where(F.col("landed_at") < local_time(REFRESH_CUTOFF)).select("src_file"), "src_file", "left_semi")
     run_pipeline(spark, early, paths, YEAR_2016)
     return refresh_report_days(trips, files, paths.gold, REFRESH_CUTOFF, YEAR_2016)
 
@@ -472,7 +474,7 @@ AFFECTED_DAYS_REFRESH_SQL = f"""SELECT * FROM ({gold_sql()}) WHERE DT_REFE IN (
 def incremental_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed files into bronze batch by batch, stopping twice and resuming each time."""
     root = workspace(spark, "incremental_file_ingest")
-    bronze_path, record_path = f"{root}/bronze", f"{root}/processed_files"
+    bronze_path, record_path = f"{root}/bronze", f"{root}/record"
     trips = trip_log(spark, data_dir)
     files = landing_files(spark, data_dir)
     ingest_files_incrementally(spark, trips, files, bronze_path, record_path, max_batches=2)

@@ -76,26 +76,33 @@ def _report_query(rows: DataFrame, window, report_path: str, checkpoint_path: st
 
 
 def start_report_stream(
-    spark: SparkSession, landing_path: str, report_path: str, checkpoint_path: str, window
+    spark: SparkSession,
+    landing_path: str,
+    report_path: str,
+    checkpoint_path: str,
+    window,
+    max_files_per_update: int | None = None,
 ) -> StreamingQuery:
-    """Keep the stored daily report current as trip files land.
+    """Keep the stored daily report current as trip files land, ``max_files_per_update`` at a time.
 
     A streaming aggregation keeps one state row per report day (no watermark, so a row
     arriving late for an old day still updates it); each micro-batch emits the days it
     changed and the sink rewrites exactly those days of the stored report.
     """
-    return _report_query(trip_stream(spark, landing_path), window, report_path, checkpoint_path)
+    trips = trip_stream(spark, landing_path, max_files_per_update)
+    return _report_query(trips, window, report_path, checkpoint_path)
 
 
 def with_lateness(rows: DataFrame, files: DataFrame, limit_days: int) -> DataFrame:
     """Add ``landed_at`` (stream-static join to the file listing) and an ``is_late`` flag.
 
-    A row is late when its start day is more than ``limit_days`` before its file's landing day.
+    A row is late when its start day is more than ``limit_days`` before its file's landing day. A
+    listing can lag behind the files: rows of a file that it lacks count as on time.
     """
     landed = files.select(SOURCE_FILE, "landed_at")
     start = trip_day("DATA_INICIO")
     lag = F.datediff(F.to_date("landed_at"), start)
-    return rows.join(landed, SOURCE_FILE, "inner").withColumn("is_late", F.coalesce(lag > F.lit(limit_days), F.lit(False)))
+    return rows.join(landed, SOURCE_FILE, "left").withColumn("is_late", F.coalesce(lag > F.lit(limit_days), F.lit(False)))
 
 
 def start_late_split_streams(
