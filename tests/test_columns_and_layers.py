@@ -97,14 +97,14 @@ def _rows(spark, rows):
 
 def test_bronze_keeps_window_and_raw_values(spark):
     rows = [
-        ("01-15-2016 10:00", "01-15-2016 10:30", "Negócio", "A", "B", "10", "Almoço"),
-        ("02-01-2016 09:00", "02-01-2016 09:30", "Lazer", "A", "B", "20", "Viagem"),
-        (None, "01-10-2016 11:00", "Pessoal", "A", "B", "5", "Compras"),
+        ("01-08-2016 6:20", "01-08-2016 7:05", "Negócio", "Norte", "Sul", "31", "Entrega"),
+        ("03-19-2016 22:10", "03-20-2016 0:40", "Outros", "Sul", "Cais", "118", "Show"),
+        ("", "01-22-2016 14:00", "Pessoal", "Cais", "Norte", "3", "Visita"),
         ("01-31-2016 23:59", None, " Pessoal", None, "B", "x", None),
         ("01-01-2016 00:00", "junk", "Pessoal", "A", "B", "7.9", ""),
     ]
     got = ingest(_rows(spark, rows), JANUARY).collect()
-    assert sorted(r["DATA_INICIO"] for r in got) == [D(2016, 1, 1), D(2016, 1, 15), D(2016, 1, 31)]
+    assert sorted(r["DATA_INICIO"] for r in got) == [D(2016, 1, 1), D(2016, 1, 8), D(2016, 1, 31)]
     assert {r["CATEGORIA"] for r in got} == {"Negócio", " Pessoal", "Pessoal"}
 
 
@@ -112,7 +112,7 @@ def test_silver_from_text_and_from_bronze_agree(spark):
     rows = [
         ("01-15-2016 10:00", "01-16-2016 01:30", "Negocio", "A", "B", "7.9", None),
         ("01-15-2016 9:00", "junk", "Pessoal", "A", "B", "abc", "Reunião"),
-        ("02-01-2016 09:00", "02-01-2016 09:30", "Lazer", "A", "B", "20", "Viagem"),
+        ("04-11-2016 08:05", "04-11-2016 08:50", "Outros", "Sul", "Cais", "44", "Visita"),
     ]
     raw = _rows(spark, rows)
     from_text = Counter(tuple(r) for r in clean(raw, JANUARY).collect())
@@ -128,11 +128,11 @@ def test_silver_from_text_and_from_bronze_agree(spark):
 
 def test_gold_two_trip_day(spark):
     silver = spark.createDataFrame(
-        [("2016-01-15", "2016-01-15", 10, "Reunião", "Negocio", "A", "B"), ("2016-01-15", "2016-01-15", 16, "Entregas", "Negocio", "A", "B")],
+        [("2016-01-27", "2016-01-27", 9, "Reunião", "Pessoal", "Sul", "Cais"), ("2016-01-27", "2016-01-28", 42, "Visita", "Negocio", "Cais", "Sul")],
         "DATA_INICIO string, DATA_FIM string, DISTANCIA long, PROPOSITO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string",
     )
     row = daily_report(silver, JANUARY).first()
-    assert tuple(row) == ("2016-01-15", 2, 2, 0, 16, 10, 13.0, 1, 1)
+    assert tuple(row) == ("2016-01-27", 2, 1, 1, 42, 9, 25.5, 1, 1)
 
 
 def test_gold_null_only_day_and_duplicates(spark):
