@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import documents, matching, stored, table
-from ridelake.llm.words import PUNCTUATION, mixed, runs_of, utf8_texts, word_bounds, word_hashes
+from ridelake.llm.words import PUNCTUATION, mixed, runs_of, sliced, utf8_texts, word_bounds, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -139,7 +139,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             items = _opened(sent.value)
-            for batch in batches:
+            for batch in sliced(batches):
                 rows, lists = [], []
                 for i, text in enumerate(utf8_texts(batch.column("text"))):
                     if passages := items.passages(text):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import documents
-from ridelake.llm.words import mixed, utf8_texts
+from ridelake.llm.words import mixed, sliced, utf8_texts
 
 UNDETERMINED = "und"
 SUBWORD_CHARS = (2, 3, 4)
@@ -153,7 +153,7 @@ def learn_languages(labelled: DataFrame, most: int = MAX_TRAINING_TEXTS) -> Lang
         share = F.when(F.col("lang") == language, min(1.0, each / n)).otherwise(share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows, counts = [], []
             for text in utf8_texts(batch.column("text")):
                 total = np.zeros(BUCKETS, dtype=np.int64)

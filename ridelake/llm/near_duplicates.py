@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import documents, matching, stored
-from ridelake.llm.words import lowered, mixed, runs_of, utf8_texts, word_bounds, word_hashes
+from ridelake.llm.words import lowered, mixed, runs_of, sliced, utf8_texts, word_bounds, word_hashes
 from ridelake.operators.components import linked_components
 
 SHINGLE_WORDS = 5
@@ -93,7 +93,7 @@ def plausible(left: np.ndarray, right: np.ndarray, fewest: list[int]) -> np.ndar
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         count, keys, bands, sketches = [], [], [], []
         for text in utf8_texts(batch.column("text")):
             shingles = shingle_set(text)
@@ -120,7 +120,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         sets = [shingle_set(text).view(np.int64) for text in utf8_texts(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["class_id", "shingles"]
@@ -135,7 +135,7 @@ def _surviving_pairs(pairs: DataFrame, classes: DataFrame, fewest: list[int]) ->
     """Pairs ``a, b`` of class ids whose signatures do not rule the threshold out."""
 
     def compare(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             keep = plausible(_sketch_rows(batch.column("sketch_a")), _sketch_rows(batch.column("sketch_b")), fewest)
             yield batch.select(["a", "b"]).take(pa.array(keep))
 

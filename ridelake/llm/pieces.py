@@ -29,13 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ridelake.llm.shared import documents
-from ridelake.llm.words import utf8_texts
+from ridelake.llm.words import sliced, utf8_texts
 
 SPACE = "▁"
 #: How far a character without a piece lies under the lowest score.
 UNKNOWN_PENALTY = 10.0
 #: Words a task remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -136,7 +136,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [codec.encode(t.tobytes().decode("utf-8", "replace")) for t in utf8_texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*batch.schema.names, "token_ids"])
 
@@ -153,7 +153,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in sliced(batches):
             lists = batch.column("token_ids")
             texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])

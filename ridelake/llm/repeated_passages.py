@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import documents, matching, stored
-from ridelake.llm.words import one_blank, runs_of, utf8_texts, word_bounds, word_hashes
+from ridelake.llm.words import one_blank, runs_of, sliced, utf8_texts, word_bounds, word_hashes
 
 WINDOW = 50
 #: Long enough that common phrases alone never make a bucket.
@@ -49,7 +49,7 @@ def window_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         n_words, digests, keys, firsts, counts = [], [], [], [], []
         for text in utf8_texts(batch.column("text")):
             bounds = word_bounds(text)
@@ -73,7 +73,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each listed run: the words of its windows, joined by one space."""
-    for batch in batches:
+    for batch in sliced(batches):
         row, keys, firsts, packed = [], [], [], []
         for i, (text, runs) in enumerate(zip(utf8_texts(batch.column("text")), batch.column("runs").to_pylist(), strict=True)):
             starts, ends = word_bounds(text)
@@ -145,7 +145,7 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text once the listed windows are gone."""
-    for batch in batches:
+    for batch in sliced(batches):
         removed, digests, kept_texts = [], [], []
         for text, repeats in zip(utf8_texts(batch.column("text")), batch.column("repeats").to_pylist(), strict=True):
             starts, ends = word_bounds(text)

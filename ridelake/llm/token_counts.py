@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import documents
-from ridelake.llm.words import utf8_texts
+from ridelake.llm.words import sliced, utf8_texts
 
 BATCH_BYTES = 1 << 18
 #: Length from which a text is split at the next safe place.
@@ -70,7 +70,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, drop = _encoder(kind, file)
-        for batch in batches:
+        for batch in sliced(batches):
             n_bytes, n_tokens = [], np.zeros(batch.num_rows, dtype=np.int64)
             parts: list[str] = []
             of: list[int] = []

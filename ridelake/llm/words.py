@@ -40,6 +40,13 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is worked out for a batch stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8_texts(column: pa.Array) -> Iterator[np.ndarray]:
     """The bytes of each text of an Arrow column; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):
