@@ -9,7 +9,7 @@ Viterbi adds up log probabilities. Models that rank their pieces by merge order
 ranks instead; by Zipf's law a piece of rank r gets the log probability ``-log(r + 2)``.
 
 No piece has a space behind another character, so words are independent of each other. Each
-task keeps the segmentation of words it has met.
+task keeps the segmentation of words it has met, and lets go of it when it ends.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -35,7 +34,7 @@ SPACE = "▁"
 #: How far a character without a piece lies under the lowest score.
 UNKNOWN_PENALTY = 10.0
 #: Words a task remembers before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -118,11 +117,6 @@ class PieceCodec:
         return b"".join(map(self._bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
-
-
 def read_model(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -135,7 +129,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
+        codec = PieceCodec(model)
         for batch in sliced(batches):
             ids = [codec.encode(t.tobytes().decode("utf-8", "replace")) for t in utf8_texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*batch.schema.names, "token_ids"])
@@ -152,7 +146,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
+        codec = PieceCodec(model)
         for batch in sliced(batches):
             lists = batch.column("token_ids")
             texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in lists]
