@@ -41,10 +41,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that what is worked out for a batch stays small."""
+    """The same rows in smaller batches, so that what is worked out for a batch stays small.
+
+    Arrow keeps the memory of batches that are done; it is given back before the next one comes.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(column: pa.Array) -> Iterator[np.ndarray]:
