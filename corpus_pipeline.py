@@ -40,8 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``token_ids``, and ``restored``: decoding them gives the text back."""
-    model = pieces.default_model()
-    decoded = pieces.decode_pieces(pieces.encode_texts(docs, model), model)
+    decoded = pieces.encode_and_decode(docs, pieces.default_model())
     return decoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
 
 

@@ -34,7 +34,7 @@ SPACE = "▁"
 #: How far a character without a piece lies under the lowest score.
 UNKNOWN_PENALTY = 10.0
 #: Words a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -122,20 +122,43 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """Add ``token_ids`` (array of int) to ``docs``, replacing a column of that name.
+def _encoded(batch: pa.RecordBatch, codec: PieceCodec) -> pa.RecordBatch:
+    ids = [codec.encode(t.tobytes().decode("utf-8", "replace")) for t in utf8_texts(batch.column("text"))]
+    return batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
 
-    NULL and empty texts have no pieces. All other columns stay as they are.
-    """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoded(batch: pa.RecordBatch, codec: PieceCodec) -> pa.RecordBatch:
+    texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column("token_ids")]
+    return batch.append_column("decoded", pa.array(texts, pa.string()))
+
+
+_ADDED = {
+    _encoded: T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+    _decoded: T.StructField("decoded", T.StringType()),
+}
+
+
+def _with_codec(docs: DataFrame, model: bytes, *steps) -> DataFrame:
+    """Apply steps that add a column each, in one pass with one codec a task."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in sliced(batches):
-            ids = [codec.encode(t.tobytes().decode("utf-8", "replace")) for t in utf8_texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*batch.schema.names, "token_ids"])
+            for step in steps:
+                batch = step(batch, codec)
+            yield batch
 
-    docs = docs.drop("token_ids")
-    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+    added = [_ADDED[step] for step in steps]
+    docs = docs.drop(*(field.name for field in added))
+    return docs.mapInArrow(work, T.StructType([*docs.schema, *added]))
+
+
+def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
+    """Add ``token_ids`` (array of int) to ``docs``, replacing a column of that name.
+
+    NULL and empty texts have no pieces. All other columns stay as they are.
+    """
+    return _with_codec(docs, model, _encoded)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -144,16 +167,12 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     NULL gives an empty text. Decoding restores the encoded text, except that the character
     U+2581, which stands for a space in pieces, comes back as a space.
     """
+    return _with_codec(encoded, model, _decoded)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
-        for batch in sliced(batches):
-            lists = batch.column("token_ids")
-            texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
-    encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(decode, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """``encode_texts`` followed by ``decode_pieces``, without sending the texts out twice."""
+    return _with_codec(docs, model, _encoded, _decoded)
 
 
 def default_model() -> bytes:
@@ -163,6 +182,5 @@ def default_model() -> bytes:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, token_ids, decoded`` of every document."""
-    model = default_model()
-    encoded = encode_texts(documents(spark, data_dir).select("doc_id", "text"), model).select("doc_id", "token_ids")
-    return decode_pieces(encoded, model)
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return encode_and_decode(docs, default_model()).select("doc_id", "token_ids", "decoded")
