@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.columns import export_day
-from ridelake.operators import approx, breakdowns, graph, learn, places, quality
+from ridelake.operators import approx, breakdowns, graph, learn, places, planning, quality
 from ridelake.operators.layers import daily_report, silver_rows
 from ridelake.plans.reference_sql import (
     MEASURES_SQL,
     gold_sql,
     silver_cte,
     trip_day_sql,
+    trip_hour_sql,
     whole_distance_sql,
 )
 from ridelake.schema import YEAR_2016, DateWindow
@@ -369,3 +370,52 @@ def place_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["LOCAL_INICIO", "LOCAL_FIM"]
     exports = read_table(spark, data_dir, "trip_exports").select(*names)
     return places.name_variants(trip_log(spark, data_dir).select(*names).unionByName(exports))
+
+
+def deduplicated_daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2016 daily report over numbered exports, each trip counted once by its latest line."""
+    trips = planning.latest_lines(read_table(spark, data_dir, "trip_exports"))
+    return daily_report(silver_rows(trips, YEAR_2016), YEAR_2016, day_as_date=True)
+
+
+LATEST_LINES_SQL = """(SELECT *, NULL AS src_file FROM trip_exports
+  QUALIFY row_number() OVER (PARTITION BY trip_seq ORDER BY exported_at DESC) = 1)"""
+
+DEDUPLICATED_DAILY_REPORT_SQL = gold_sql(source=LATEST_LINES_SQL)
+
+
+def peak_trips_under_way_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once on each day of 2016."""
+    return planning.peak_trips(trip_log(spark, data_dir), YEAR_2016)
+
+
+def _trip_minute_sql(x: str) -> str:
+    minute = rf"regexp_extract({x}, '^\s*\d+-\d+-\d+ +\d+:([0-5]\d)(?:\D|$)', 1)"
+    return f"(epoch({trip_day_sql(x)}) // 60)::BIGINT + {trip_hour_sql(x)} * 60 + TRY_CAST({minute} AS INTEGER)"
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""WITH trips AS (
+  SELECT {_trip_minute_sql('DATA_INICIO')} AS b, {_trip_minute_sql('DATA_FIM')} AS e FROM trip_log),
+minutes AS (SELECT make_timestamp(m * 60000000) AS minute, count(*) AS n
+  FROM (SELECT unnest(range(b, e)) AS m FROM trips WHERE e - b BETWEEN 1 AND 1439) GROUP BY m)
+SELECT minute::DATE AS day, max(n) AS peak_trips, min_by(minute, (-n, minute)) AS peak_at
+FROM minutes WHERE year(minute) = 2016 GROUP BY 1"""
+
+
+def route_distance_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2016 trips whose distance is implausible for their route."""
+    return planning.distance_outliers(trip_log(spark, data_dir), YEAR_2016)
+
+
+ROUTE_DISTANCE_OUTLIERS_SQL = f"""WITH trips AS (
+  SELECT src_file, DATA_INICIO, LOCAL_INICIO, LOCAL_FIM, {whole_distance_sql('DISTANCIA')} AS distance FROM trip_log
+  WHERE {trip_day_sql('DATA_INICIO')} BETWEEN DATE '2016-01-01' AND DATE '2016-12-31' AND LOCAL_INICIO <> '' AND LOCAL_FIM <> ''),
+medians AS (SELECT LOCAL_INICIO, LOCAL_FIM, median(distance)::DOUBLE AS route_median
+  FROM trips WHERE distance > 0 GROUP BY ALL HAVING count(*) >= 5)
+SELECT src_file, DATA_INICIO, LOCAL_INICIO, LOCAL_FIM, distance, route_median FROM trips JOIN medians USING (LOCAL_INICIO, LOCAL_FIM)
+WHERE distance > 5 * route_median OR 5 * distance::DOUBLE < route_median"""
+
+
+def place_usage_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations of 2016 in four segments by what trips go there for."""
+    return planning.usage_segments(_silver(spark, data_dir))

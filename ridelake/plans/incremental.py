@@ -121,3 +121,39 @@ def ingest_files_incrementally(
         )
         spark.createDataFrame([(batch,)], FINISHED_SCHEMA).write.mode("append").parquet(finished_path)
     return len(batches)
+
+
+def compact_layer(spark: SparkSession, source: str, target: str, schema: T.StructType, rows_a_file: int = 1_000_000) -> DataFrame:
+    """Write the stored layer ``source`` to ``target`` with as few files a day as possible.
+
+    No file gets more than ``rows_a_file`` rows. A row's place in its file and the number of rows
+    in the day's earlier files number the rows of a day, so a large day is cut into full files by
+    many tasks. ``source`` stays as it is: readers move to ``target`` once this returns, and a stop
+    midway costs only the unfinished copy, which the next call replaces. Raises if the copy does
+    not hold exactly the rows of ``source``. Returns ``DATA_INICIO, n_rows, n_files`` of the copy.
+    """
+    day = schema.fieldNames()[0]
+    stored = spark.read.schema(schema).parquet(source)
+    placed = stored.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = placed.groupBy(F.col(day).alias("file_day"), "file").agg(F.count(F.lit(1)).alias("n"))
+    before = F.expr("sum(n) over (partition by file_day order by file) - n").alias("before")
+    numbered = placed.join(files.select("file", before), "file")
+    part = F.floor((F.col("before") + F.col("row")) / rows_a_file).alias("part")
+    (
+        numbered.select(*schema.fieldNames(), part)
+        .repartition(day, "part")
+        .drop("part")
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_a_file)
+        .partitionBy(day)
+        .parquet(target)
+    )
+    copy = spark.read.schema(schema).parquet(target)
+
+    def content(rows: DataFrame):
+        return rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*schema.fieldNames()).cast("decimal(38,0)"))).first()
+
+    if content(stored) != content(copy):
+        raise RuntimeError(f"{target} does not hold the rows of {source}; keep reading {source}")
+    per_file = copy.groupBy(day, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy(day).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files"))

@@ -35,7 +35,13 @@ from ridelake.operators.layers import (
 )
 from ridelake.operators.quality import report_checks
 from ridelake.plans.analysis_jobs import exported_before
-from ridelake.plans.incremental import BRONZE_WITH_SOURCE, ingest_files_incrementally, local_time, refresh_report_days
+from ridelake.plans.incremental import (
+    BRONZE_WITH_SOURCE,
+    compact_layer,
+    ingest_files_incrementally,
+    local_time,
+    refresh_report_days,
+)
 from ridelake.plans.pipeline import LayerPaths, replay_requests, run_layer, run_pipeline, stored_report
 from ridelake.plans.reference_sql import (
     MEASURES_SQL,
@@ -473,14 +479,17 @@ AFFECTED_DAYS_REFRESH_SQL = f"""SELECT * FROM ({gold_sql()}) WHERE DT_REFE IN (
 
 def incremental_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed files into bronze batch by batch, stopping twice and resuming each time."""
+    return read_layer(spark, _ingest_in_stops(spark, data_dir), BRONZE_WITH_SOURCE)
+
+
+def _ingest_in_stops(spark: SparkSession, data_dir: str) -> str:
     root = workspace(spark, "incremental_file_ingest")
     bronze_path, record_path = f"{root}/bronze", f"{root}/record"
     trips = trip_log(spark, data_dir)
     files = landing_files(spark, data_dir)
-    ingest_files_incrementally(spark, trips, files, bronze_path, record_path, max_batches=2)
-    ingest_files_incrementally(spark, trips, files, bronze_path, record_path, max_batches=3)
-    ingest_files_incrementally(spark, trips, files, bronze_path, record_path)
-    return read_layer(spark, bronze_path, BRONZE_WITH_SOURCE)
+    for max_batches in (2, 3, None):
+        ingest_files_incrementally(spark, trips, files, bronze_path, record_path, max_batches=max_batches)
+    return bronze_path
 
 
 INCREMENTAL_FILE_INGEST_SQL = f"""SELECT d AS DATA_INICIO, DATA_FIM, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, DISTANCIA, PROPOSITO, src_file
@@ -488,6 +497,16 @@ FROM (SELECT *, {trip_day_sql('DATA_INICIO')} AS d FROM trip_log WHERE src_file
 WHERE d IS NOT NULL"""
 
 
+def compact_bronze_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed files batch by batch, then rewrite bronze with few files a day."""
+    bronze_path = _ingest_in_stops(spark, data_dir)
+    return compact_layer(spark, bronze_path, f"{bronze_path}-compact", BRONZE_WITH_SOURCE)
+
+
+COMPACT_BRONZE_LAYER_SQL = f"""SELECT DATA_INICIO, count(*) AS n_rows, ceil(count(*) / 1000000)::BIGINT AS n_files
+FROM ({INCREMENTAL_FILE_INGEST_SQL}) GROUP BY DATA_INICIO"""
+
+
 def report_invariant_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 2016 layers, then check the stored report against silver and its own laws.
 

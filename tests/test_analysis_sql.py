@@ -7,7 +7,7 @@ import pytest
 from ridelake.plans import analysis_jobs as aj
 from tests.conftest import duckdb_rows, rows_as_bag
 
-TRIP_TABLES = ["trip_log", "landing_files", "landing_lines", "run_requests"]
+TRIP_TABLES = ["trip_log", "trip_exports", "landing_files", "landing_lines", "run_requests"]
 
 CASES = {
     "daily_report_by_origin": (aj.daily_report_by_origin_job, aj.DAILY_REPORT_BY_ORIGIN_SQL),
@@ -28,6 +28,9 @@ CASES = {
     "duplicate_trip_rows": (aj.duplicate_trip_rows_job, aj.DUPLICATE_TRIP_ROWS_SQL),
     "weekly_report": (aj.weekly_report_job, aj.WEEKLY_REPORT_SQL),
     "origin_share_by_day": (aj.origin_share_by_day_job, aj.ORIGIN_SHARE_BY_DAY_SQL),
+    "deduplicated_daily_report": (aj.deduplicated_daily_report_job, aj.DEDUPLICATED_DAILY_REPORT_SQL),
+    "peak_trips_under_way": (aj.peak_trips_under_way_job, aj.PEAK_TRIPS_UNDER_WAY_SQL),
+    "route_distance_outliers": (aj.route_distance_outliers_job, aj.ROUTE_DISTANCE_OUTLIERS_SQL),
 }
 
 
