@@ -11,10 +11,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,10 @@ from ridelake.functions.columns import (
 from ridelake.schema import REPORT_DAY, DateWindow
 from ridelake.sources.layers import checkpoint_dir_ready
 
+#: Steps after which the fit of the meeting model gives up and says so.
+MOST_STEPS = 1000
+
+
 def trip_features(raw: DataFrame, window) -> DataFrame:
     """Silver rows of a window with the model features and the raw purpose.
 
@@ -52,9 +57,12 @@ def trip_features(raw: DataFrame, window) -> DataFrame:
     )
 
 
-def _category_value(c: str):
-    """A categorical feature value: prefixed so that empty labels stay distinct and named."""
-    return F.coalesce(F.concat(F.lit("v:"), F.col(c)), F.lit("<none>"))
+#: Numbers that places and categories are hashed to; the model has a weight for each, however many places there are.
+HASH_BUCKETS = 4096
+
+
+def _hashed(c: str):
+    return F.pmod(F.xxhash64(c), F.lit(HASH_BUCKETS)).cast("int")
 
 
 def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
@@ -70,12 +78,12 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
         "LOCAL_INICIO",
         "LOCAL_FIM",
         "DISTANCIA",
-        F.coalesce(F.col("start_hour"), F.lit(-1)).alias("start_hour"),
+        F.coalesce(F.col("start_hour"), F.lit(24)).alias("start_hour"),
         "weekday",
         (fold_label("raw_purpose") == F.lit("reuniao")).cast("int").alias("label"),
-        _category_value("CATEGORIA").alias("f_cat"),
-        _category_value("LOCAL_INICIO").alias("f_origin"),
-        _category_value("LOCAL_FIM").alias("f_dest"),
+        _hashed("CATEGORIA").alias("f_cat"),
+        _hashed("LOCAL_INICIO").alias("f_origin"),
+        _hashed("LOCAL_FIM").alias("f_dest"),
         F.coalesce(F.col("DISTANCIA").cast("double"), F.lit(0.0)).alias("f_dist"),
         F.col("DISTANCIA").isNull().cast("double").alias("f_no_dist"),
     )
@@ -83,40 +91,29 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
     train = labelled.where(F.col("start_day") < split)
     test = labelled.where(F.col("start_day") >= split)
     cats = ["f_cat", "f_origin", "f_dest", "start_hour", "weekday"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=cats, outputCols=[f"{c}_oh" for c in cats], dropLast=False)
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["f_dist", "f_no_dist"], outputCol="features")
-    model = Pipeline(
-        stages=[*indexers, encoder, assembler, LogisticRegression(maxIter=60, regParam=0.001, elasticNetParam=0.0)]
-    ).fit(train)
-    return _score_logistic(test, model, cats)
+    regression = LogisticRegression(maxIter=MOST_STEPS, regParam=0.001, elasticNetParam=0.0)
+    encoding, _, fitted = Pipeline(stages=[encoder, assembler, regression]).fit(train).stages
+    if fitted.summary.totalIterations >= MOST_STEPS:
+        warnings.warn(f"the meeting model had not settled after {MOST_STEPS} steps", stacklevel=2)
+    return _score_logistic(test, fitted, dict(zip(cats, encoding.categorySizes, strict=True)))
 
 
-def _score_logistic(test: DataFrame, model, cats: list[str]) -> DataFrame:
-    """Score test trips with a fitted one-hot logistic model using joins, not vector UDFs.
+def _score_logistic(test: DataFrame, fitted, sizes: dict[str, int]) -> DataFrame:
+    """Score test trips in place: each feature's value looks its weight up in a constant array.
 
-    Each categorical feature becomes a small table (value, weight) read from the model's
-    coefficients; one-hot blocks follow the indexers' label order and end with one slot for
-    values unseen in training. The probability is the logistic function of the summed weights, all
-    in built-in expressions.
+    ``sizes`` gives the length of each feature's block of weights, in order; distance and its
+    absence follow. Values beyond a block were never seen in training and weigh nothing.
     """
-    spark = test.sparkSession
-    lr = model.stages[-1]
-    weights = lr.coefficients.toArray().tolist()
-    scored = test
-    logit = F.lit(float(lr.intercept))
-    offset = 0
-    for i, c in enumerate(cats):
-        labels = model.stages[i].labels
-        table = spark.createDataFrame(
-            [(label, float(weights[offset + j])) for j, label in enumerate(labels)], f"v_{i} string, w_{i} double"
-        )
-        unseen = float(weights[offset + len(labels)])
-        scored = scored.join(table, F.col(c).cast("string") == F.col(f"v_{i}"), "left")
-        logit = logit + F.coalesce(F.col(f"w_{i}"), F.lit(unseen))
-        offset += len(labels) + 1
-    logit = logit + F.lit(float(weights[offset])) * F.col("f_dist") + F.lit(float(weights[offset + 1])) * F.col("f_no_dist")
-    return scored.select(
+    weights = fitted.coefficients.toArray()
+    logit = F.lit(float(fitted.intercept))
+    at = 0
+    for c, size in sizes.items():
+        logit = logit + F.coalesce(F.get(F.lit(weights[at : at + size]), F.col(c)), F.lit(0.0))
+        at += size
+    logit = logit + F.lit(float(weights[at])) * F.col("f_dist") + F.lit(float(weights[at + 1])) * F.col("f_no_dist")
+    return test.select(
         "DATA_INICIO",
         "CATEGORIA",
         "LOCAL_INICIO",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.functions.columns import in_window, trip_day
+from ridelake.functions.columns import in_window
 from ridelake.operators.layers import daily_report, silver_rows, start_day_of
 from ridelake.schema import BRONZE_ORDER, BRONZE_SCHEMA, REPORT_DAY, SOURCE_FILE, DateWindow
 from ridelake.sources.layers import read_layer, workspace
@@ -33,7 +33,7 @@ def affected_days(raw: DataFrame, files: DataFrame, cutoff: _dt.datetime, window
     """Start days in the window of trips from files landed at or after ``cutoff``."""
     window = DateWindow.of(window)
     new_files = files.where(F.col("landed_at") >= local_time(cutoff)).select(SOURCE_FILE)
-    day = trip_day("DATA_INICIO")
+    day = start_day_of(raw)
     return (
         raw.join(new_files, SOURCE_FILE, "left_semi")
         .select(day.alias(REPORT_DAY))
@@ -42,28 +42,25 @@ def affected_days(raw: DataFrame, files: DataFrame, cutoff: _dt.datetime, window
     )
 
 
-def refresh_report_days(raw: DataFrame, files: DataFrame, gold_path: str, cutoff: _dt.datetime, window) -> DataFrame:
-    """Recompute the report days touched by files landed after ``cutoff`` and store only them.
+def refresh_report_days(bronze: DataFrame, files: DataFrame, gold_path: str, cutoff: _dt.datetime, window) -> DataFrame:
+    """Recompute the report days touched by files landed at or after ``cutoff`` and store only them.
 
-    The affected days are at most the window's days, so they are broadcast to filter the
-    trips; every affected day gets rows, so a dynamic partition overwrite replaces exactly
-    those days of the stored gold layer and leaves all other days untouched. Returns the
-    recomputed rows.
+    ``bronze`` is a stored layer that holds the new files already. The affected days, at most
+    the window's, are found from its day and file columns; then only their folders are read.
+    A dynamic partition overwrite replaces exactly those days of the stored gold layer, so a
+    repeat after a stop gives the same layer. Returns the recomputed rows.
     """
     window = DateWindow.of(window)
-    days = affected_days(raw, files, cutoff, window)
-    silver = silver_rows(raw, window)
-    touched = silver.join(F.broadcast(days.withColumnRenamed(REPORT_DAY, "DATA_INICIO")), "DATA_INICIO", "left_semi")
-    report = daily_report(touched, window, day_as_date=True)
+    days = [r[REPORT_DAY] for r in affected_days(bronze, files, cutoff, window).collect()]
+    touched = silver_rows(bronze.where(F.col("DATA_INICIO").isin(days)), window)
     (
-        report.write.mode("overwrite")
+        daily_report(touched, window, day_as_date=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(REPORT_DAY)
         .parquet(gold_path)
     )
-    return read_layer(report.sparkSession, gold_path, "gold").join(
-        F.broadcast(days), REPORT_DAY, "left_semi"
-    )
+    return read_layer(bronze.sparkSession, gold_path, "gold").where(F.col(REPORT_DAY).isin(days))
 
 
 def _new_batches(files: DataFrame, started: DataFrame, batch_days: int) -> DataFrame:

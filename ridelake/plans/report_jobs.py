@@ -53,11 +53,12 @@ from ridelake.plans.reference_sql import (
 from ridelake.schema import (
     BRONZE_ORDER,
     MEETING,
+    REPORT_DAY,
     SILVER_ORDER,
     YEAR_2016,
     DateWindow,
 )
-from ridelake.sources.layers import checkpoint_dir_ready, read_layer, replace_days, workspace
+from ridelake.sources.layers import checkpoint_dir_ready, read_layer, replace_days, workspace, write_layer
 from ridelake.sources.tables import landing_files, run_requests, trip_log
 
 MARCH_2016 = DateWindow(_dt.date(2016, 3, 1), _dt.date(2016, 3, 31))
@@ -414,6 +415,8 @@ DATE_RANGE_REPLACE_SQL = _stored_silver_sql("NOT (DATA_INICIO BETWEEN DATE '2016
 JUNE_2016 = DateWindow(_dt.date(2016, 6, 1), _dt.date(2016, 6, 30))
 MID_YEAR = _dt.date(2016, 7, 1)
 REFRESH_CUTOFF = _dt.datetime(2016, 7, 1)
+# A landing period, in days, that holds all files at once.
+ONE_BATCH = 1_000_000
 
 
 def backfill_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,12 +467,15 @@ def replay_run_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affected_days_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 2016 report of files landed before July, then refresh the days later files touch."""
-    paths = _paths(spark, "affected_days_refresh")
-    trips = trip_log(spark, data_dir)
-    files = landing_files(spark, data_dir)
-    early = trips.join(files.where(F.col("landed_at") < local_time(REFRESH_CUTOFF)).select("src_file"), "src_file", "left_semi")
-    run_pipeline(spark, early, paths, YEAR_2016)
-    return refresh_report_days(trips, files, paths.gold, REFRESH_CUTOFF, YEAR_2016)
+    root = workspace(spark, "affected_days_refresh")
+    bronze_path, gold_path = f"{root}/bronze", f"{root}/gold"
+    trips, files = trip_log(spark, data_dir), landing_files(spark, data_dir)
+    early = files.where(F.col("landed_at") < local_time(REFRESH_CUTOFF))
+    ingest_files_incrementally(spark, trips, early, bronze_path, f"{root}/record", batch_days=ONE_BATCH)
+    first = silver_rows(read_layer(spark, bronze_path, BRONZE_WITH_SOURCE, YEAR_2016), YEAR_2016)
+    write_layer(daily_report(first, YEAR_2016, day_as_date=True), gold_path, REPORT_DAY)
+    ingest_files_incrementally(spark, trips, files, bronze_path, f"{root}/record", batch_days=ONE_BATCH)
+    return refresh_report_days(read_layer(spark, bronze_path, BRONZE_WITH_SOURCE), files, gold_path, REFRESH_CUTOFF, YEAR_2016)
 
 
 AFFECTED_DAYS_REFRESH_SQL = f"""SELECT * FROM ({gold_sql()}) WHERE DT_REFE IN (

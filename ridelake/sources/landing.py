@@ -2,10 +2,9 @@
 
 Export files do not share one header: columns come in different orders, may be missing,
 may be lower-case, and a file may start with a UTF-8 byte-order mark. Spark's CSV reader
-binds one header for a whole read, so the files are read whole instead, split into
-numbered lines, and every data line is bound to its own file's header. Each landed file is
-one unit of work (one row after the whole-text read), so a file is never split across
-tasks and files spread over the cluster.
+binds one header for a whole read, so the files are read as lines instead, and every data line
+is bound to its own file's header. Large files are read in pieces by several tasks; a line's
+number follows from its place in its piece and the lines in the pieces before.
 """
 
 from __future__ import annotations
@@ -16,33 +15,56 @@ from pyspark.sql import functions as F
 from ridelake.functions.columns import in_window, trip_day
 from ridelake.schema import BRONZE_ORDER, SOURCE_FILE, TRIP_COLUMNS, DateWindow
 
-# A ';' that is followed by an even number of '"' up to the end of the line lies outside quotes.
-FIELD_SEPARATOR = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = r'^"(.*)"$'
+# A ';' and the field after it: a quote opens, the next one closes, and what is open at the end runs to it.
+FIELD = r';((?:[^;"]++|"[^"]*+(?:"|$))*+)'
+QUOTED_FIELD = r'(?s)^"(.*?)"?$'
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Landed files under ``path`` as ``src_file, content``, one row per file.
+def landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the landed files under ``path`` as ``src_file, line_no, line``, numbered from 1.
 
     When the landing folder is partitioned by a ``src_file`` column (one folder per landed
-    file), that value names the file; otherwise the file's path does.
+    file), that value names the file; otherwise the file's path does. Files without any line
+    give no rows.
     """
-    files = spark.read.text(path, wholetext=True)
-    name = F.col(SOURCE_FILE) if SOURCE_FILE in files.columns else F.col("_metadata.file_path")
-    return files.select(name.alias(SOURCE_FILE), F.col("value").alias("content"))
-
-
-def landed_lines(files: DataFrame) -> DataFrame:
-    """Split whole files into ``src_file, line_no, line`` (1-based line numbers)."""
-    exploded = files.select(SOURCE_FILE, F.posexplode(F.split(F.col("content"), "\n")).alias("pos", "line"))
-    return exploded.select(SOURCE_FILE, (F.col("pos") + F.lit(1)).cast("long").alias("line_no"), "line")
+    text = spark.read.option("lineSep", "\n").text(path)
+    name = F.col(SOURCE_FILE) if SOURCE_FILE in text.columns else F.col("_metadata.file_path")
+    lines = text.select(
+        name.alias(SOURCE_FILE),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    )
+    pieces = lines.groupBy("file", "start").agg(
+        F.min("id").alias("first"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.max("file_size").alias("size"),
+    )
+    # Spark drops a byte-order mark; its three bytes are then missing from the lines of the file.
+    pieces = pieces.selectExpr(
+        "file",
+        "start",
+        "first",
+        "sum(n) over (partition by file order by start) - n as before",
+        "size > sum(bytes) over (partition by file) as has_mark",
+    )
+    line_no = F.col("before") + F.col("id") - F.col("first") + 1
+    marked = F.when(F.col("has_mark") & (F.col("line_no") == 1), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return lines.join(pieces, ["file", "start"]).withColumn("line_no", line_no).select(SOURCE_FILE, "line_no", marked.alias("line"))
 
 
 def _without_cr(line):
     return F.regexp_replace(line, "\r$", "")
 
 
+def _raw_fields(line):
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD), F.lit(1))
+
+
 def split_fields(line) -> "F.Column":
     """Fields of a line: split on ';' outside quotes, outer quotes removed, '""' read as '"'.
 
@@ -53,7 +75,7 @@ def split_fields(line) -> "F.Column":
         value = F.when(field.rlike(QUOTED_FIELD), inner).otherwise(field)
         return F.nullif(value, F.lit(""))
 
-    return F.transform(F.split(line, FIELD_SEPARATOR), unquote)
+    return F.transform(_raw_fields(line), unquote)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -106,7 +128,7 @@ def check_landed_schema(lines: DataFrame) -> DataFrame:
         F.col("header_line").endswith("\r").alias("crlf"),
         F.size("header").alias("width"),
     )
-    widths = _data_lines(lines).select(SOURCE_FILE, F.size(F.split(F.col("text"), FIELD_SEPARATOR)).alias("n_fields"))
+    widths = _data_lines(lines).select(SOURCE_FILE, F.size(_raw_fields(F.col("text"))).alias("n_fields"))
     joined = widths.join(headers.select(SOURCE_FILE, "width"), SOURCE_FILE, "inner")
     counts = joined.groupBy(SOURCE_FILE).agg(
         F.count(F.lit(1)).alias("n_data_lines"), F.count_if(F.col("n_fields") != F.col("width")).alias("n_bad_width")
@@ -124,7 +146,7 @@ def check_landed_schema(lines: DataFrame) -> DataFrame:
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed ``;``-delimited trip files under ``path`` into string columns."""
-    return parse_trip_csv(landed_lines(read_landed_files(spark, path)))
+    return parse_trip_csv(landed_lines(spark, path))
 
 
 def landed_bronze(lines: DataFrame, window) -> tuple[DataFrame, DataFrame]:

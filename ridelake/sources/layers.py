@@ -16,6 +16,7 @@ taken with an :class:`~pyspark.sql.Observation` during the write, so the data is
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,9 @@ from pyspark.sql import types as T
 from ridelake.functions.columns import format_day
 from ridelake.schema import LAYER_DAY, LAYER_SCHEMA, DateWindow
 
+#: Days that a replace empties at a time; each is a small Spark job.
+EMPTIED_TOGETHER = 8
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder of the cluster for intermediate tables: ``spark.checkpoint.dir``."""
@@ -166,8 +170,9 @@ def replace_days(df: DataFrame, path: str, day_col: str, window, layer_or_schema
     )
     metrics = obs.get
     written = set(metrics["days"] or [])
-    for stale in sorted(stored_days(spark, path, schema, day_col, window) - written):
-        _empty_partition(spark, path, schema, day_col, stale)
+    stale = sorted(stored_days(spark, path, schema, day_col, window) - written)
+    with ThreadPoolExecutor(EMPTIED_TOGETHER) as pool:
+        list(pool.map(lambda day: _empty_partition(spark, path, schema, day_col, day), stale))
     return int(metrics["rows"])
 
 
