@@ -4,8 +4,8 @@ A text counts as its 5-word shingles, in lower case and without punctuation. Whe
 shares a shingle with a benchmark item, the window as long as the item and in line with it gets
 a 256-bit SimHash fingerprint. Windows that share no shingle have similarity 0 and get none.
 Items are indexed by 64 blocks of their fingerprints: two fingerprints at most 63 bits apart
-agree in one block at least, so the index finds all items within that radius. Their weighted
-shingle similarity then decides. A shingle weighs less the more items hold it.
+agree in one block at least, so the index finds all items within that radius. Their shingle
+similarity then decides. All shingles weigh alike, so an item is found whatever other items hold.
 
 Documents never move. The benchmark goes to the documents in blocks of bounded size.
 """
@@ -41,11 +41,11 @@ def shingles(text: np.ndarray) -> np.ndarray:
     return runs_of(word_hashes(folded, *word_bounds(folded, PUNCTUATION)), SHINGLE_WORDS)
 
 
-def fingerprint(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """256-bit SimHash as bytes: each bit is the sign of the weighted vote of all shingles."""
+def fingerprint(hashes: np.ndarray) -> np.ndarray:
+    """256-bit SimHash as bytes: each bit is the majority vote of all shingles."""
     lanes = np.stack([mixed(hashes + np.uint64(i)) for i in range(BITS // 64)], axis=1)
     bits = np.unpackbits(np.ascontiguousarray(lanes).view(np.uint8), axis=1)
-    return np.packbits(weights @ bits > weights.sum() / 2)
+    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes))
 
 
 class Benchmark:
@@ -64,22 +64,13 @@ class Benchmark:
         self._known = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self._known[every >> np.uint64(64 - _FILTER_BITS)] = True
         self.sets = [np.unique(s) for _, s in kept]
-        self._distinct, holders = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.sets]), return_counts=True)
-        self._rarity = 1.0 / np.maximum(holders, 1)
-        self.prints = np.array([fingerprint(s, self.weights(s)) for s in self.sets], dtype=np.uint8).reshape(-1, BITS // 8)
+        self.prints = np.array([fingerprint(s) for s in self.sets], dtype=np.uint8).reshape(-1, BITS // 8)
         self._blocks = [[np.flatnonzero(b == v) for v in range(1 << BITS // BLOCKS)] for b in self._nibbles(self.prints).T]
 
     @staticmethod
     def _nibbles(prints: np.ndarray) -> np.ndarray:
         return np.stack([prints >> 4, prints & 15], axis=-1).reshape(*prints.shape[:-1], BLOCKS)
 
-    def weights(self, hashes: np.ndarray) -> np.ndarray:
-        """1 over the number of items with a shingle; 1 for shingles of no item."""
-        if not len(self._distinct):
-            return np.ones(len(hashes))
-        at = np.minimum(np.searchsorted(self._distinct, hashes), len(self._distinct) - 1)
-        return np.where(self._distinct[at] == hashes, self._rarity[at], 1.0)
-
     def within_radius(self, found: np.ndarray) -> np.ndarray:
         """Items whose fingerprint is at most ``RADIUS`` bits from ``found``."""
         near = np.zeros(len(self.ids), dtype=bool)
@@ -105,10 +96,9 @@ class Benchmark:
         hashes, found = shingles(text), {}
         for start, length in self._windows(hashes) if len(hashes) and self.ids else ():
             own = np.unique(hashes[start : start + length])
-            weights = self.weights(own)
-            for item in self.within_radius(fingerprint(own, weights)):
-                shared = weights[np.isin(own, self.sets[item], assume_unique=True)].sum()
-                similarity = shared / (weights.sum() + self.weights(self.sets[item]).sum() - shared)
+            for item in self.within_radius(fingerprint(own)):
+                shared = np.isin(own, self.sets[item], assume_unique=True).sum()
+                similarity = shared / (len(own) + len(self.sets[item]) - shared)
                 if similarity >= self.similarity:
                     found[self.ids[item]] = max(found.get(self.ids[item], 0.0), float(similarity))
         return found

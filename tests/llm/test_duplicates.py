@@ -139,6 +139,14 @@ def test_benchmark_passages(spark, texts):
     assert clean.count() == len(rows) - 3
 
 
+def test_edited_copy_of_an_item_under_ten_ids(spark):
+    item = words(60, 12)
+    copy = " ".join([*words(50, 13), *item[:30], "other", *item[31:], *words(50, 14)])
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i in range(10)], "item_id long, text string")
+    found = decontamination.find_passages(spark.createDataFrame([(1, copy)], "doc_id long, text string"), benchmark).first()
+    assert [(i.item_id, round(i.similarity, 2)) for i in found["items"]] == [(i, 0.84) for i in range(10)]
+
+
 def test_benchmark_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
     items = [(i, " ".join(words(20, 500 + i))) for i in range(12)]
