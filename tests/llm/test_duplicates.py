@@ -157,6 +157,19 @@ def test_benchmark_in_several_blocks(spark, monkeypatch):
     assert {r.doc_id: [i.item_id for i in r["items"]] for r in found.collect()} == {i: [i] for i, _ in items}
 
 
+def test_blocks_do_not_change_what_is_found(spark, monkeypatch):
+    """Items share their first half; each document holds one of them with a word changed."""
+    items = [(i, [*words(30, 15), *words(30, 600 + i)]) for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join([*w[:45], "other", *w[46:]])) for i, w in items], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = []
+    for size in (1 << 20, 1000):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        found.append({r.doc_id: [(i.item_id, i.similarity) for i in r["items"]] for r in decontamination.find_passages(docs, benchmark).collect()})
+    assert found[0] == found[1]
+    assert {k: [i for i, _ in v] for k, v in found[0].items()} == {i: [i] for i, _ in items}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
