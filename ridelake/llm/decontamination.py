@@ -1,11 +1,12 @@
-"""Benchmark passages inside documents: SimHash of item-sized windows, then exact confirmation.
+"""Benchmark passages inside documents: every item-sized window is compared exactly.
 
-A text counts as its 5-word shingles, in lower case and without punctuation. Wherever a document
-shares a shingle with a benchmark item, the window as long as the item and in line with it gets
-a 256-bit SimHash fingerprint. Windows that share no shingle have similarity 0 and get none.
-Items are indexed by 64 blocks of their fingerprints: two fingerprints at most 63 bits apart
-agree in one block at least, so the index finds all items within that radius. Their shingle
-similarity then decides. All shingles weigh alike, so an item is found whatever other items hold.
+A text counts as its 5-word shingles, in lower case and without punctuation. A window of a
+document, as long as an item, matches when the Jaccard similarity of their shingle sets is high
+enough. All shingles weigh alike, so an item is found whatever other items hold.
+
+A matching window lacks few of an item's shingles, so it holds at least one of the item's rarest.
+An index of these finds the items to look for in a document. Running counts along the document
+then give the similarity of every window that holds enough of the item.
 
 Documents never move. The benchmark goes to the documents in blocks of bounded size.
 """
@@ -23,12 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import documents, matching, stored, table
-from ridelake.llm.words import PUNCTUATION, mixed, runs_of, sliced, utf8_texts, word_bounds, word_hashes
+from ridelake.llm.words import PUNCTUATION, runs_of, sliced, utf8_texts, word_bounds, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-BITS, BLOCKS = 256, 64
-RADIUS = BLOCKS - 1
 #: Text of benchmark items that is sent to the documents at a time.
 BLOCK_BYTES = 16 << 20
 
@@ -41,66 +40,92 @@ def shingles(text: np.ndarray) -> np.ndarray:
     return runs_of(word_hashes(folded, *word_bounds(folded, PUNCTUATION)), SHINGLE_WORDS)
 
 
-def fingerprint(hashes: np.ndarray) -> np.ndarray:
-    """256-bit SimHash as bytes: each bit is the majority vote of all shingles."""
-    lanes = np.stack([mixed(hashes + np.uint64(i)) for i in range(BITS // 64)], axis=1)
-    bits = np.unpackbits(np.ascontiguousarray(lanes).view(np.uint8), axis=1)
-    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes))
+def _counts(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """How many of the ranges from ``first`` to before ``end`` hold each number below ``size``."""
+    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size]
+
+
+class Document:
+    """A document's shingles in order, and where each stood before."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._order = np.argsort(hashes, kind="stable")
+        self._sorted = hashes[self._order]
+        again = self._sorted[1:] == self._sorted[:-1]
+        self._before = np.full(len(hashes), -1)
+        self._before[self._order[1:][again]] = self._order[:-1][again]
+
+    def _places(self, shingles: np.ndarray) -> np.ndarray:
+        """Where any of the distinct ``shingles`` stands."""
+        low = np.searchsorted(self._sorted, shingles, "left")
+        n = np.searchsorted(self._sorted, shingles, "right") - low
+        return self._order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
+    def _first_windows(self, places: np.ndarray, length: int) -> np.ndarray:
+        """The first window start from which a place is in the window and its shingle's first one there."""
+        return np.maximum(self._before[places], places - length) + 1
+
+    def highest_similarity(self, item: np.ndarray, length: int, least: float) -> float:
+        """Of all windows of ``length`` shingles with a set of distinct ones; 0 where none reaches ``least``."""
+        length = min(length, len(self._order))
+        starts = len(self._order) - length + 1
+        places = self._places(item)
+        first, end = np.minimum(self._first_windows(places, length), starts), np.minimum(places + 1, starts)
+        # Between two steps all windows share equally many shingles with the item.
+        steps, at = np.unique(np.concatenate([first, end]), return_inverse=True)
+        shared = _counts(at[: len(places)], at[len(places) :], len(steps))
+        edges = np.flatnonzero(np.diff(shared / len(item) >= least, prepend=False, append=False))
+        best = 0.0
+        for i, j in edges.reshape(-1, 2):
+            start, size = steps[i], steps[j] - steps[i]
+            inside = np.arange(start, start + size - 1 + length)
+            first = np.clip(self._first_windows(inside, length) - start, 0, size)
+            distinct = _counts(first, np.minimum(inside + 1 - start, size), size)
+            common = np.repeat(shared[i:j], np.diff(steps[i : j + 1]))
+            best = max(best, float((common / (len(item) + distinct - common)).max()))
+        return best if best >= least else 0.0
 
 
 class Benchmark:
-    """Items by shingle and by fingerprint block."""
+    """Items by their rarest shingles."""
 
     def __init__(self, items: list[tuple[int, bytes]], similarity: float):
         self.similarity = similarity
         kept = [(i, s) for i, text in items if len(s := shingles(np.frombuffer(text, np.uint8)))]
         self.ids = [i for i, _ in kept]
-        self.lengths = np.array([len(s) for _, s in kept], dtype=np.int64)
-        every = np.concatenate([np.zeros(0, np.uint64), *(s for _, s in kept)])
-        item = np.repeat(np.arange(len(kept)), self.lengths)
-        place = np.concatenate([np.zeros(0, np.int64), *(np.arange(n) for n in self.lengths)])
-        order = np.lexsort((place, item, every))
-        self._shingle, self._item, self._place = every[order], item[order], place[order]
-        self._known = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self._known[every >> np.uint64(64 - _FILTER_BITS)] = True
+        self.lengths = [len(s) for _, s in kept]
         self.sets = [np.unique(s) for _, s in kept]
-        self.prints = np.array([fingerprint(s) for s in self.sets], dtype=np.uint8).reshape(-1, BITS // 8)
-        self._blocks = [[np.flatnonzero(b == v) for v in range(1 << BITS // BLOCKS)] for b in self._nibbles(self.prints).T]
-
-    @staticmethod
-    def _nibbles(prints: np.ndarray) -> np.ndarray:
-        return np.stack([prints >> 4, prints & 15], axis=-1).reshape(*prints.shape[:-1], BLOCKS)
-
-    def within_radius(self, found: np.ndarray) -> np.ndarray:
-        """Items whose fingerprint is at most ``RADIUS`` bits from ``found``."""
-        near = np.zeros(len(self.ids), dtype=bool)
-        for block, value in zip(self._blocks, self._nibbles(found), strict=True):
-            near[block[value]] = True
-        near = np.flatnonzero(near)
-        return near[np.bitwise_count(self.prints[near] ^ found).sum(axis=1) <= RADIUS]
-
-    def _windows(self, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """Start and length of each window in line with an item that shares a shingle there."""
-        maybe = np.flatnonzero(self._known[hashes >> np.uint64(64 - _FILTER_BITS)])
-        low = np.searchsorted(self._shingle, hashes[maybe], "left")
-        high = np.searchsorted(self._shingle, hashes[maybe], "right")
-        windows = set()
-        for at, a, b in zip(maybe[high > low], low[high > low], high[high > low], strict=True):
-            lengths = self.lengths[self._item[a:b]]
-            starts = np.clip(at - self._place[a:b], 0, np.maximum(len(hashes) - lengths, 0))
-            windows.update(zip(starts.tolist(), lengths.tolist(), strict=True))
-        return windows
+        every = np.concatenate([np.zeros(0, np.uint64), *self.sets])
+        _, which, holders = np.unique(every, return_inverse=True, return_counts=True)
+        rarest, item, at = [np.zeros(0, np.uint64)], [], 0
+        for k, own in enumerate(self.sets):
+            # So many that a window without any of them shares too few.
+            n = np.count_nonzero(np.arange(1, len(own) + 1) / len(own) >= similarity)
+            rarest.append(own[np.argsort(holders[which[at : at + len(own)]], kind="stable")[:n]])
+            item += [k] * n
+            at += len(own)
+        indexed = np.concatenate(rarest)
+        order = np.argsort(indexed, kind="stable")
+        self._shingle, self._item = indexed[order], np.array(item, dtype=np.int64)[order]
+        self._known = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self._known[indexed >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def _candidates(self, hashes: np.ndarray) -> np.ndarray:
+        """Items with one of their rarest shingles among ``hashes``."""
+        maybe = np.unique(hashes[self._known[hashes >> np.uint64(64 - _FILTER_BITS)]])
+        low = np.searchsorted(self._shingle, maybe, "left")
+        high = np.searchsorted(self._shingle, maybe, "right")
+        return np.unique(np.concatenate([self._item[:0], *(self._item[a:b] for a, b in zip(low, high, strict=True) if a < b)]))
 
     def passages(self, text: np.ndarray) -> dict[int, float]:
         """Items that a window of the text matches, with their highest similarity."""
         hashes, found = shingles(text), {}
-        for start, length in self._windows(hashes) if len(hashes) and self.ids else ():
-            own = np.unique(hashes[start : start + length])
-            for item in self.within_radius(fingerprint(own)):
-                shared = np.isin(own, self.sets[item], assume_unique=True).sum()
-                similarity = shared / (len(own) + len(self.sets[item]) - shared)
-                if similarity >= self.similarity:
-                    found[self.ids[item]] = max(found.get(self.ids[item], 0.0), float(similarity))
+        candidates = self._candidates(hashes)
+        document = Document(hashes) if len(candidates) else None
+        for item in candidates:
+            similarity = document.highest_similarity(self.sets[item], self.lengths[item], self.similarity)
+            if similarity:
+                found[self.ids[item]] = max(found.get(self.ids[item], 0.0), similarity)
         return found
 
 

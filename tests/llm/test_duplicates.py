@@ -139,6 +139,24 @@ def test_benchmark_passages(spark, texts):
     assert clean.count() == len(rows) - 3
 
 
+def test_every_window_is_compared():
+    """Halves of an item in swapped order, and random texts of few words, against brute force."""
+    draw, item = random.Random(16), words(60, 17)
+    pairs = [(item, [*words(90, 18), *item[30:], *item[:30], *words(90, 19)])]
+    for _ in range(400):
+        passage = draw.choices("abc", k=draw.randint(5, 30))
+        pairs.append((passage, [*draw.choices("abc", k=draw.randint(0, 40)), *edited(passage, draw.random(), 0.05), *draw.choices("abc", k=draw.randint(0, 40))]))
+    n_found = 0
+    for passage, text in pairs:
+        own, held = ([tuple(w[k : k + 5]) for k in range(len(w) - 4)] for w in (passage, text))
+        windows = [set(held[k : k + len(own)]) for k in range(max(1, len(held) - len(own) + 1))]
+        best = max(len(w & set(own)) / len(w | set(own)) for w in windows)
+        benchmark = decontamination.Benchmark([(1, " ".join(passage).encode())], 0.75)
+        assert benchmark.passages(np.frombuffer(" ".join(text).encode(), np.uint8)) == ({1: best} if best >= 0.75 else {})
+        n_found += best >= 0.75
+    assert 50 < n_found < 350
+
+
 def test_edited_copy_of_an_item_under_ten_ids(spark):
     item = words(60, 12)
     copy = " ".join([*words(50, 13), *item[:30], "other", *item[31:], *words(50, 14)])
