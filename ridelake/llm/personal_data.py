@@ -39,20 +39,24 @@ SYLLABLES = {
     "cyrillic": ["бар", "вел", "гор", "дан", "зор", "кал", "лам", "мир", "нов", "рам", "сол", "тан", "фил", "хар", "шан", "ясн"],
 }
 
-_TITLE = "|".join(title for titles in TITLES.values() for title in titles)
+#: Titles as above and in capitals.
+_TITLES = {of: list(dict.fromkeys([*titles, *(t.upper() for t in titles)])) for of, titles in TITLES.items()}
+_TITLE = "|".join(title for titles in _TITLES.values() for title in titles)
+_HEXADECIMAL = "[0-9a-fA-F]{32,}"
 #: Kinds in the order in which they are tried at each place.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"\b(?:[0-9a-f]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,})\b",
+    "secret": rf"\b(?:{_HEXADECIMAL}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36,}}|sk-[0-9A-Za-z_-]{{20,}})\b",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "number": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[-.]\d{3}[-.]\d{4}|\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?!\w)"
+    "number": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}|\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?!\w)"
     r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
-    "name": rf"\b(?:{_TITLE})\b\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?",
+    # "MS Word" names no person.
+    "name": rf"\b(?!MS \p{{Lu}}\p{{Ll}})(?:{_TITLE})\b\.? \p{{Lu}}[\p{{Lu}}\p{{Ll}}]+(?:[ -]\p{{Lu}}[\p{{Lu}}\p{{Ll}}]+)?",
 }
 PATTERN = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Cheap to look for; texts without it hold nothing that the pattern finds.
-_HINT = f"[@0-9]|AKIA|gh[pousr]_|sk-|[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}](?:{'|'.join(t[1:] for t in _TITLE.split('|'))})"
+_HINT = f"[@0-9]|[a-fA-F]{{32}}|AKIA|gh[pousr]_|sk-|[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}](?:{'|'.join(t[1:] for t in _TITLE.split('|'))})"
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
@@ -63,18 +67,18 @@ def _kind(value: Column) -> Column:
         F.when(value.contains("@"), "email")
         .when(value.rlike(rf"^(?:{_TITLE})\b"), "name")
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
-        .when(value.rlike(r"^[0-9a-f]{32,}$|^AKIA|^gh[pousr]_|^sk-"), "secret")
+        .when(value.rlike(rf"^{_HEXADECIMAL}$|^AKIA|^gh[pousr]_|^sk-"), "secret")
         .when(value.rlike(r"^[A-Z]{2}\d\d"), "account")
         .otherwise("number")
     )
 
 
 def _canonical(value: Column, kind: Column) -> Column:
-    """What formats of one value share: digits of a number, a name without its title, lower-case addresses."""
+    """What formats of one value share: digits of a number, a name without its title and capitals, lower-case addresses and hexadecimal keys."""
     return (
         F.when(kind == "number", F.regexp_replace(value, r"\D", ""))
-        .when(kind == "name", F.concat(_gender(value), F.lit(" "), F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", "")))
-        .when(kind == "email", F.lower(value))
+        .when(kind == "name", F.concat(_gender(value), F.lit(" "), F.initcap(F.regexp_replace(value, rf"^(?:{_TITLE})\.? ", ""))))
+        .when((kind == "email") | value.rlike(f"^{_HEXADECIMAL}$"), F.lower(value))
         .when(kind == "account", F.regexp_replace(value, " ", ""))
         .otherwise(value)
     )
@@ -83,7 +87,7 @@ def _canonical(value: Column, kind: Column) -> Column:
 def _gender(name: Column) -> Column:
     """``script gender`` of a name's title."""
     found = F.lit("latin male")
-    for (script, gender), titles in TITLES.items():
+    for (script, gender), titles in _TITLES.items():
         found = F.when(name.rlike(rf"^(?:{'|'.join(titles)})\b"), f"{script} {gender}").otherwise(found)
     return found
 
@@ -158,8 +162,15 @@ def _in_format(value: Column, kind: Column, new: Column) -> Column:
         ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))),
         lambda s: s["out"],
     )
-    titled = F.concat(F.regexp_extract(value, rf"^(?:{_TITLE})\.? ", 0), F.regexp_replace(new, r"^\w+ \w+ ", ""))
-    return F.when(kind.isin("number", "account"), filled).when(kind == "name", titled).otherwise(new)
+    name = F.regexp_replace(new, r"^\w+ \w+ ", "")
+    in_capitals = value.rlike(rf"^(?:{_TITLE})\.? \P{{Ll}}+$")
+    titled = F.concat(F.regexp_extract(value, rf"^(?:{_TITLE})\.? ", 0), F.when(in_capitals, F.upper(name)).otherwise(name))
+    return (
+        F.when(kind.isin("number", "account"), filled)
+        .when(kind == "name", titled)
+        .when((kind == "secret") & value.rlike("^[0-9A-F]*[A-F][0-9A-F]*$"), F.upper(new))
+        .otherwise(new)
+    )
 
 
 def _settled(values: DataFrame, key: str) -> DataFrame:
