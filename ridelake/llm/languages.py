@@ -29,6 +29,8 @@ BUCKETS = 1 << 16
 DIMENSIONS = 16
 #: Labelled texts that training may read, shared equally by the languages.
 MAX_TRAINING_TEXTS = 4000
+#: Texts that each language may have in the sample, however many languages there are.
+LEAST_TEXTS = 10
 PASSES = 6
 RATE = 4.0
 #: Every fifth training text is held back for calibration.
@@ -138,19 +140,19 @@ def train(texts: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 1) -> Lan
 def learn_languages(labelled: DataFrame, most: int = MAX_TRAINING_TEXTS) -> LanguageModel:
     """Train on at most ``most`` rows of ``labelled`` (``doc_id, text, lang``), drawn by a hash of ``doc_id``.
 
-    Languages share the sample equally. Executors turn each drawn text, whole, into counts of at
+    Languages share the sample equally, and none is left out: with many of them the sample grows to
+    ``LEAST_TEXTS`` rows for each. Executors turn each drawn text, whole, into counts of at
     most ``BUCKETS`` subwords; only these reach the driver. Rows without ``lang``, ``doc_id`` or
     ``text`` are left out.
     """
     labelled = labelled.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most // 10).collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return train([])
+    most = max(most, LEAST_TEXTS * len(sizes))
     each = most / len(sizes)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
-    share = F.lit(0.0)
-    for language, n in sizes.items():
-        share = F.when(F.col("lang") == language, min(1.0, each / n)).otherwise(share)
+    share = F.element_at(F.map_from_arrays(F.lit(list(sizes)), F.lit([min(1.0, each / n) for n in sizes.values()])), F.col("lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
