@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.schema import REPORT_DAY
+from ridelake.schema import REPORT_DAY, DateWindow
 from ridelake.sources.layers import checkpoint_dir_ready
 
+#: Registers of a distinct-count sketch, as a power of two: about 1 % error.
+SKETCH_BITS = 13
+
 
 def approx_distinct_places(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per start day, HyperLogLog++ estimates of distinct origins and destinations."""
@@ -44,3 +47,21 @@ def heavy_origins(silver: DataFrame, share: float = 0.045) -> DataFrame:
     # The per-origin counts are small (one row per origin); their sum is the trip total.
     total = counts.agg(F.sum("n_trips_est")).first()[0] or 0
     return counts.where(F.col("LOCAL_INICIO").isNotNull() & (F.col("n_trips_est") >= F.lit(share * total)))
+
+
+def daily_place_sketches(silver: DataFrame) -> DataFrame:
+    """``day, places``: a mergeable sketch of the places that each day's trips touch, a few kilobytes a day."""
+    place = F.explode(F.array("LOCAL_INICIO", "LOCAL_FIM"))
+    touched = silver.select(F.col("DATA_INICIO").alias("day"), place.alias("place")).where("place != ''")
+    return touched.groupBy("day").agg(F.hll_sketch_agg("place", F.lit(SKETCH_BITS)).alias("places"))
+
+
+def places_in_windows(sketches: DataFrame, windows: list[DateWindow]) -> DataFrame:
+    """``first_day, last_day, n_places`` for any windows, from daily sketches alone.
+
+    Estimates are within 5 % of the exact number. A window without trips has no row.
+    """
+    bounds = F.array(*(F.struct(F.lit(w.start).alias("first_day"), F.lit(w.end).alias("last_day")) for w in windows))
+    inside = F.filter(bounds, lambda w: F.col("day").between(w["first_day"], w["last_day"]))
+    merged = sketches.select("places", F.inline(inside)).groupBy("first_day", "last_day").agg(F.hll_union_agg("places").alias("places"))
+    return merged.select("first_day", "last_day", F.hll_sketch_estimate("places").alias("n_places"))

@@ -103,3 +103,38 @@ def place_rank(
     if held is not None:
         held.unpersist()
     return final
+
+
+def route_lengths(silver: DataFrame) -> DataFrame:
+    """``src, dst, length``: the median distance above 0 of each directed pair of places.
+
+    Equal distances of a route are counted before they are gathered.
+    """
+    counted = (
+        silver.where(_is_place("LOCAL_INICIO") & _is_place("LOCAL_FIM") & (F.col("DISTANCIA") > 0))
+        .groupBy(F.col("LOCAL_INICIO").alias("src"), F.col("LOCAL_FIM").alias("dst"), "DISTANCIA")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counted.groupBy("src", "dst").agg(F.percentile("DISTANCIA", 0.5, F.col("n")).alias("length"))
+
+
+def shortest_routes(routes: DataFrame, start: str) -> DataFrame:
+    """``place, distance, n_routes``: the shortest way from ``start`` to every place that can be reached.
+
+    ``routes`` has ``src, dst, length`` with lengths above 0. Each pass drives one route further
+    from the places whose way became shorter in the last pass, and ends when there is none, which
+    takes as many passes as the longest of all shortest ways has routes. Of equally short ways the
+    one with the fewest routes counts.
+    """
+    spark = routes.sparkSession
+    checkpoint_dir_ready(spark)
+    routes = routes.where("src != dst").checkpoint()
+    best = spark.range(1).select(F.lit(start).alias("place"), F.struct(F.lit(0.0).alias("distance"), F.lit(0).alias("n_routes")).alias("way"))
+    best = best.withColumn("new", F.lit(True)).checkpoint()
+    while not best.where("new").isEmpty():
+        way = F.struct((F.col("way.distance") + F.col("length")).alias("distance"), (F.col("way.n_routes") + 1).alias("n_routes"))
+        further = best.where("new").join(routes, F.col("place") == F.col("src")).select(F.col("dst").alias("place"), way.alias("way"))
+        both = best.select("place", "way", F.col("way").alias("old")).unionByName(further, allowMissingColumns=True)
+        found = both.groupBy("place").agg(F.min("way").alias("way"), F.min("old").alias("old"))
+        best = found.select("place", "way", (F.col("old").isNull() | (F.col("way") < F.col("old"))).alias("new")).checkpoint()
+    return best.select("place", "way.*")

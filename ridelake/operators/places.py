@@ -64,3 +64,40 @@ def name_variants(trips: DataFrame) -> DataFrame:
         .select("place", F.col("best.short").alias("canonical"))
     )
     return named.join(canonical, "place").select("variant", "canonical", "n_rows")
+
+
+def one_edit_apart(names: DataFrame) -> DataFrame:
+    """Pairs ``left, right`` of different texts in column ``name`` that one edit turns into each other.
+
+    An edit inserts, removes or replaces one character. Two such texts become equal when the right
+    character is removed from one or both, so every text is listed under itself and under each text
+    with one character less, and texts meet where these are equal.
+    """
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.length("name")),
+        lambda i: F.concat(F.substring(F.col("name"), F.lit(1), i - 1), F.substring(F.col("name"), i + 1, F.length("name"))),
+    )
+    keys = F.array_distinct(F.concat(F.array("name"), F.when(F.length("name") > 0, shorter).otherwise(F.array().cast("array<string>"))))
+    listed = names.select("name").distinct().select("name", F.explode(keys).alias("key"))
+    met = listed.withColumnRenamed("name", "left").join(listed.withColumnRenamed("name", "right"), "key").where("left < right")
+    return met.select("left", "right").distinct().where(F.levenshtein("left", "right") == 1)
+
+
+def place_typos(variants: DataFrame) -> DataFrame:
+    """Places whose names are one edit apart, apart from case: the rarer name first, with their rows.
+
+    ``variants`` comes from :func:`name_variants`. Of equally frequent names, the later by code point
+    counts as the rarer.
+    """
+    places = variants.groupBy(F.col("canonical").alias("place")).agg(F.sum("n_rows").alias("n")).withColumn("name", F.lower("place"))
+    known = places.select("name", F.struct("n", F.col("place").alias("called")).alias("place"))
+    pairs = (
+        one_edit_apart(places)
+        .join(known.toDF("left", "a"), "left")
+        .join(known.toDF("right", "b"), "right")
+    )
+    a_is_rare = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.called") > F.col("b.called")))
+    pairs = pairs.select(F.when(a_is_rare, F.col("a")).otherwise(F.col("b")).alias("rare"), F.when(a_is_rare, F.col("b")).otherwise(F.col("a")).alias("common"))
+    return pairs.select(
+        F.col("rare.called").alias("rare_name"), F.col("common.called").alias("common_name"), F.col("rare.n").alias("n_rare"), F.col("common.n").alias("n_common")
+    )

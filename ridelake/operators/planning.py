@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import deque
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.columns import in_window, parsed_in_window, trip_day, whole_distance
 from ridelake.operators.places import MINUTES_A_DAY, trip_minute
-from ridelake.schema import BUSINESS, MEETING, PERSONAL, SOURCE_FILE, DateWindow
+from ridelake.schema import BUSINESS, MEETING, PERSONAL, REPORT_DAY, SOURCE_FILE, DateWindow
 from ridelake.sources.layers import workspace
 
 
@@ -134,3 +137,77 @@ def usage_segments(silver: DataFrame, segments: int = 4) -> DataFrame:
         centres = moved
     profiles.unpersist()
     return places.withColumn("segment", _nearest(centres)["segment"])
+
+
+def most_chained(minutes: list[int], arrivals: list[int], departures: list[int], wait: int) -> int:
+    """The most departures that can each be given an arrival of their own up to ``wait`` minutes earlier.
+
+    Minutes ascend. Each departure takes the oldest arrival that may still wait, which leaves the
+    newer ones to later departures.
+    """
+    waiting: deque[list[int]] = deque()
+    chained = 0
+    for minute, arrived, leaving in zip(minutes, arrivals, departures, strict=True):
+        if arrived:
+            waiting.append([minute, arrived])
+        while waiting and waiting[0][0] < minute - wait:
+            waiting.popleft()
+        while leaving and waiting:
+            served = min(leaving, waiting[0][1])
+            chained, leaving, waiting[0][1] = chained + served, leaving - served, waiting[0][1] - served
+            if not waiting[0][1]:
+                waiting.popleft()
+    return chained
+
+
+def trip_chains(raw: DataFrame, window, wait: int = 30) -> DataFrame:
+    """``place, n_arrivals, n_departures, n_chained``: trips that a vehicle dropping someone there could take on.
+
+    Trips start in the window and last over 0 minutes and under a day. Trips are first counted per
+    place and minute, so a task sees at most one row for each minute of a place, however busy it is.
+    NULL and empty places are left out.
+    """
+    begin, end = F.col("begin"), F.col("end")
+    timed = raw.where(parsed_in_window(trip_day("DATA_INICIO"), window)).select(
+        "LOCAL_INICIO", "LOCAL_FIM", trip_minute("DATA_INICIO").alias("begin"), trip_minute("DATA_FIM").alias("end")
+    ).where((end > begin) & (end - begin < MINUTES_A_DAY))
+
+    def event(place: str, minute: Column, arrives: int) -> Column:
+        return F.struct(F.col(place).alias("place"), minute.alias("minute"), F.lit(arrives).alias("arrives"))
+
+    events = timed.select(F.inline(F.array(event("LOCAL_INICIO", begin, 0), event("LOCAL_FIM", end, 1)))).where("place != ''")
+    per_minute = events.groupBy("place", "minute").agg(F.sum("arrives").alias("arrivals"), F.sum(1 - F.col("arrives")).alias("departures"))
+
+    def chain(place: pa.Table) -> pa.Table:
+        columns = place.sort_by("minute").select(["minute", "arrivals", "departures"]).to_pydict()
+        total = [sum(columns["arrivals"]), sum(columns["departures"]), most_chained(*columns.values(), wait)]
+        return pa.table([place["place"].slice(0, 1), *([n] for n in total)], names=["place", "n_arrivals", "n_departures", "n_chained"])
+
+    return per_minute.groupBy("place").applyInArrow(chain, "place string, n_arrivals long, n_departures long, n_chained long")
+
+
+def volume_check(report: DataFrame, window, weeks: int = 4, factor: int = 2) -> DataFrame:
+    """``DT_REFE, QT_CORR, expected, verdict`` for every day of the window, days without trips included.
+
+    ``expected`` is the median of the same weekday in the ``weeks`` before and after, as far as the
+    window reaches. A day is ``few`` under a ``factor``-th of it and ``many`` over ``factor`` times it.
+    Works on the finished report, so on one row a day.
+    """
+    window = DateWindow.of(window)
+    days = report.sparkSession.range(len(window.days())).select(F.date_add(F.lit(window.start), F.col("id").cast("int")).alias(REPORT_DAY))
+    counted = days.join(report.select(REPORT_DAY, "QT_CORR"), REPORT_DAY, "left").withColumn("QT_CORR", F.coalesce("QT_CORR", F.lit(0)))
+    away = F.explode(F.lit([7 * w for w in range(-weeks, weeks + 1) if w]))
+    near = counted.select(F.col("QT_CORR").alias("n"), away.alias("away"), REPORT_DAY).select(F.date_add(REPORT_DAY, F.col("away")).alias(REPORT_DAY), "n")
+    expected = near.groupBy(REPORT_DAY).agg(F.median("n").alias("expected"))
+    n, usual = F.col("QT_CORR"), F.col("expected")
+    verdict = F.when(factor * n < usual, "few").when(n > factor * usual, "many").otherwise("plausible")
+    return counted.join(expected, REPORT_DAY, "left").select(REPORT_DAY, "QT_CORR", "expected", verdict.alias("verdict"))
+
+
+def trips_of_place(silver: DataFrame, place: str | None) -> DataFrame:
+    """The trips from or to ``place``; none for NULL or an empty name.
+
+    Over a layer stored with both places as ``lookup`` columns, Spark reads only the parts of files
+    that may hold the place.
+    """
+    return silver.where((F.col("LOCAL_INICIO") == F.lit(place)) | (F.col("LOCAL_FIM") == F.lit(place))).where(F.lit(bool(place)))

@@ -29,6 +29,12 @@ def local_time(moment: _dt.datetime):
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def first_listings(files: DataFrame) -> DataFrame:
+    """``files`` with one row per ``src_file``: the one that landed first, so that a file listed twice counts once."""
+    first = F.min_by(F.struct(*files.columns), F.struct("landed_at", "file_id"))
+    return files.groupBy(SOURCE_FILE).agg(first.alias("listing")).select("listing.*")
+
+
 def affected_days(raw: DataFrame, files: DataFrame, cutoff: _dt.datetime, window) -> DataFrame:
     """Start days in the window of trips from files landed at or after ``cutoff``."""
     window = DateWindow.of(window)
@@ -67,7 +73,7 @@ def _new_batches(files: DataFrame, started: DataFrame, batch_days: int) -> DataF
     """Files of no batch yet, numbered after the last one: one batch per ``batch_days`` of landing."""
     epoch = F.lit(_dt.date(1970, 1, 1))
     period = F.floor(F.datediff(F.to_date("landed_at"), epoch) / F.lit(batch_days)).cast("long")
-    waiting = files.join(started.select(SOURCE_FILE), SOURCE_FILE, "left_anti").withColumn("period", period)
+    waiting = first_listings(files).join(started.select(SOURCE_FILE), SOURCE_FILE, "left_anti").withColumn("period", period)
     first = waiting.agg(F.min("period")).first()[0] or 0
     last = started.agg(F.max("batch")).first()[0]
     return waiting.select("file_id", SOURCE_FILE, (F.col("period") - first + (last or 0) + 1).alias("batch"))

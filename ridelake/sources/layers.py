@@ -92,13 +92,18 @@ def _layer_day(layer_or_schema, schema: T.StructType) -> str:
     return dates[0]
 
 
-def write_layer(df: DataFrame, path: str, day_col: str) -> int:
-    """Replace the whole stored table at ``path``, partitioned by ``day_col``; returns rows written."""
+def write_layer(df: DataFrame, path: str, day_col: str, lookup: tuple[str, ...] = ()) -> int:
+    """Replace the whole stored table at ``path``, partitioned by ``day_col``; returns rows written.
+
+    Files get Bloom filters on the ``lookup`` columns, so that a search for one value of them
+    leaves out the parts of files that don't hold it.
+    """
     obs = Observation()
     # Observed after the rebalance so that an empty input still reports its zero count.
     observed = df.hint("rebalance", day_col).observe(obs, F.count(F.lit(1)).alias("rows"))
     (
         observed.write.mode("overwrite")
+        .options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in lookup})
         .option("partitionOverwriteMode", "static")
         .partitionBy(day_col)
         .parquet(path)
@@ -128,6 +133,12 @@ def _empty_partition(spark: SparkSession, path: str, schema: T.StructType, day_c
     )
 
 
+def empty_days(spark: SparkSession, path: str, schema: T.StructType, day_col: str, days: set[str]) -> None:
+    """Empty the given stored days, ISO texts, several at a time."""
+    with ThreadPoolExecutor(EMPTIED_TOGETHER) as pool:
+        list(pool.map(lambda day: _empty_partition(spark, path, schema, day_col, day), sorted(days)))
+
+
 def stored_days(spark: SparkSession, path: str, schema: T.StructType, day_col: str, window: DateWindow) -> set[str]:
     """The days of the window that the stored table holds, as ISO text.
 
@@ -170,9 +181,7 @@ def replace_days(df: DataFrame, path: str, day_col: str, window, layer_or_schema
     )
     metrics = obs.get
     written = set(metrics["days"] or [])
-    stale = sorted(stored_days(spark, path, schema, day_col, window) - written)
-    with ThreadPoolExecutor(EMPTIED_TOGETHER) as pool:
-        list(pool.map(lambda day: _empty_partition(spark, path, schema, day_col, day), stale))
+    empty_days(spark, path, schema, day_col, stored_days(spark, path, schema, day_col, window) - written)
     return int(metrics["rows"])
 
 

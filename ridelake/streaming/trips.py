@@ -96,10 +96,10 @@ def start_report_stream(
 def with_lateness(rows: DataFrame, files: DataFrame, limit_days: int) -> DataFrame:
     """Add ``landed_at`` (stream-static join to the file listing) and an ``is_late`` flag.
 
-    A row is late when its start day is more than ``limit_days`` before its file's landing day. A
-    listing can lag behind the files: rows of a file that it lacks count as on time.
+    A row is late when its start day is more than ``limit_days`` before its file's first landing
+    day. A listing can lag behind the files: rows of a file that it lacks count as on time.
     """
-    landed = files.select(SOURCE_FILE, "landed_at")
+    landed = files.groupBy(SOURCE_FILE).agg(F.min("landed_at").alias("landed_at"))
     start = trip_day("DATA_INICIO")
     lag = F.datediff(F.to_date("landed_at"), start)
     return rows.join(landed, SOURCE_FILE, "left").withColumn("is_late", F.coalesce(lag > F.lit(limit_days), F.lit(False)))
