@@ -16,6 +16,7 @@ from ridelake.functions.columns import (
     format_day,
     in_text_window,
     in_window,
+    parsed_in_window,
     purpose_or_unknown,
     trip_day,
     trip_hour,
@@ -70,7 +71,7 @@ def hourly_trip_counts(raw: DataFrame, window) -> DataFrame:
     window = DateWindow.of(window)
     day = trip_day("DATA_INICIO")
     return (
-        raw.where(in_window(day, window))
+        raw.where(parsed_in_window(day, window))
         .groupBy(
             (F.weekday(day) + F.lit(1)).alias("weekday"),
             trip_hour("DATA_INICIO").alias("start_hour"),
@@ -135,7 +136,7 @@ def report_code_vs_readme(raw: DataFrame, window) -> DataFrame:
     purpose = F.col("PROPOSITO")
     dist_doc = documented_distance("DISTANCIA")
     return (
-        raw.where(in_window(day, window))
+        raw.where(parsed_in_window(day, window))
         .groupBy(day.alias(REPORT_DAY))
         .agg(
             F.count_if(category == F.lit(BUSINESS)).alias("neg_code"),

@@ -71,7 +71,10 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
     Labelled trips have a declared purpose; the label is 1 when the folded purpose is
     ``reuniao``. The purpose itself is never a feature.
     """
-    labelled = features.where(F.col("raw_purpose").isNotNull()).select(
+    declared = features.where(F.col("raw_purpose").isNotNull())
+    # Purposes repeat, so each one is folded once.
+    meetings = declared.select("raw_purpose").distinct().select("raw_purpose", (fold_label("raw_purpose") == F.lit("reuniao")).cast("int").alias("label"))
+    labelled = declared.join(meetings, "raw_purpose").select(
         "DATA_INICIO",
         "start_day",
         "CATEGORIA",
@@ -80,7 +83,7 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
         "DISTANCIA",
         F.coalesce(F.col("start_hour"), F.lit(24)).alias("start_hour"),
         "weekday",
-        (fold_label("raw_purpose") == F.lit("reuniao")).cast("int").alias("label"),
+        "label",
         _hashed("CATEGORIA").alias("f_cat"),
         _hashed("LOCAL_INICIO").alias("f_origin"),
         _hashed("LOCAL_FIM").alias("f_dest"),

@@ -35,6 +35,12 @@ def first_listings(files: DataFrame) -> DataFrame:
     return files.groupBy(SOURCE_FILE).agg(first.alias("listing")).select("listing.*")
 
 
+def with_unlisted(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """``files`` and, as landed before all of them, every file that ``raw`` holds rows of and the listing lacks."""
+    unlisted = raw.select(SOURCE_FILE).distinct().join(files, SOURCE_FILE, "left_anti")
+    return files.unionByName(unlisted.withColumn("landed_at", local_time(_dt.datetime(1970, 1, 1))), allowMissingColumns=True)
+
+
 def affected_days(raw: DataFrame, files: DataFrame, cutoff: _dt.datetime, window) -> DataFrame:
     """Start days in the window of trips from files landed at or after ``cutoff``."""
     window = DateWindow.of(window)
@@ -129,7 +135,8 @@ def ingest_files_incrementally(
 def compact_layer(spark: SparkSession, source: str, target: str, schema: T.StructType, rows_a_file: int = 1_000_000) -> DataFrame:
     """Write the stored layer ``source`` to ``target`` with as few files a day as possible.
 
-    No file gets more than ``rows_a_file`` rows. A row's place in its file and the number of rows
+    The copy is partitioned as ingest writes it, with all rows in batch 0, so ingest goes on there with
+    the same record. No file gets more than ``rows_a_file`` rows. A row's place in its file and the number of rows
     in the day's earlier files number the rows of a day, so a large day is cut into full files by
     many tasks. ``source`` stays as it is: readers move to ``target`` once this returns, and a stop
     midway costs only the unfinished copy, which the next call replaces. Raises if the copy does
@@ -145,10 +152,12 @@ def compact_layer(spark: SparkSession, source: str, target: str, schema: T.Struc
     (
         numbered.select(*schema.fieldNames(), part)
         .repartition(day, "part")
+        .withColumn("batch", F.lit(0))
         .drop("part")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", rows_a_file)
-        .partitionBy(day)
+        .partitionBy(day, "batch")
         .parquet(target)
     )
     copy = spark.read.schema(schema).parquet(target)

@@ -41,6 +41,7 @@ from ridelake.plans.incremental import (
     ingest_files_incrementally,
     local_time,
     refresh_report_days,
+    with_unlisted,
 )
 from ridelake.plans.pipeline import LayerPaths, replay_requests, run_layer, run_pipeline, stored_report
 from ridelake.plans.reference_sql import (
@@ -469,13 +470,14 @@ def affected_days_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 2016 report of files landed before July, then refresh the days later files touch."""
     root = workspace(spark, "affected_days_refresh")
     bronze_path, gold_path = f"{root}/bronze", f"{root}/gold"
-    trips, files = trip_log(spark, data_dir), landing_files(spark, data_dir)
+    trips, listed = trip_log(spark, data_dir), landing_files(spark, data_dir)
+    files = with_unlisted(listed, trips)
     early = files.where(F.col("landed_at") < local_time(REFRESH_CUTOFF))
     ingest_files_incrementally(spark, trips, early, bronze_path, f"{root}/record", batch_days=ONE_BATCH)
     first = silver_rows(read_layer(spark, bronze_path, BRONZE_WITH_SOURCE, YEAR_2016), YEAR_2016)
     write_layer(daily_report(first, YEAR_2016, day_as_date=True), gold_path, REPORT_DAY)
     ingest_files_incrementally(spark, trips, files, bronze_path, f"{root}/record", batch_days=ONE_BATCH)
-    return refresh_report_days(read_layer(spark, bronze_path, BRONZE_WITH_SOURCE), files, gold_path, REFRESH_CUTOFF, YEAR_2016)
+    return refresh_report_days(read_layer(spark, bronze_path, BRONZE_WITH_SOURCE), listed, gold_path, REFRESH_CUTOFF, YEAR_2016)
 
 
 AFFECTED_DAYS_REFRESH_SQL = f"""SELECT * FROM ({gold_sql()}) WHERE DT_REFE IN (

@@ -20,7 +20,7 @@ from ridelake.functions.columns import (
     whole_distance,
 )
 from ridelake.operators.layers import clean, daily_report, documented_report, ingest, select_trip_columns
-from ridelake.schema import DateWindow, parse_bound
+from ridelake.schema import TRIP_COLUMNS, DateWindow, parse_bound
 
 D = dt.date
 RAW = "DATA_INICIO string, DATA_FIM string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, DISTANCIA string, PROPOSITO string"
@@ -95,44 +95,51 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, RAW)
 
 
-def test_bronze_keeps_window_and_raw_values(spark):
-    rows = [
-        ("01-08-2016 6:20", "01-08-2016 7:05", "Negócio", "Norte", "Sul", "31", "Entrega"),
-        ("03-19-2016 22:10", "03-20-2016 0:40", "Outros", "Sul", "Cais", "118", "Show"),
-        ("", "01-22-2016 14:00", "Pessoal", "Cais", "Norte", "3", "Visita"),
-        ("01-31-2016 23:59", None, " Pessoal", None, "B", "x", None),
-        ("01-01-2016 00:00", "junk", "Pessoal", "A", "B", "7.9", ""),
-    ]
-    got = ingest(_rows(spark, rows), JANUARY).collect()
-    assert sorted(r["DATA_INICIO"] for r in got) == [D(2016, 1, 1), D(2016, 1, 8), D(2016, 1, 31)]
-    assert {r["CATEGORIA"] for r in got} == {"Negócio", " Pessoal", "Pessoal"}
-
-
-def test_silver_from_text_and_from_bronze_agree(spark):
-    rows = [
-        ("01-15-2016 10:00", "01-16-2016 01:30", "Negocio", "A", "B", "7.9", None),
-        ("01-15-2016 9:00", "junk", "Pessoal", "A", "B", "abc", "Reunião"),
-        ("04-11-2016 08:05", "04-11-2016 08:50", "Outros", "Sul", "Cais", "44", "Visita"),
-    ]
-    raw = _rows(spark, rows)
-    from_text = Counter(tuple(r) for r in clean(raw, JANUARY).collect())
-    from_bronze = Counter(tuple(r) for r in clean(ingest(raw, JANUARY), JANUARY).collect())
-    assert from_text == from_bronze
-    assert from_text == Counter(
-        [
-            ("2016-01-15", "2016-01-16", 7, "Desconhecido", "Negocio", "A", "B"),
-            ("2016-01-15", None, None, "Reunião", "Pessoal", "A", "B"),
-        ]
-    )
+def _starting(spark, starts, **values):
+    """One made-up trip per start text; columns not named in ``values`` are NULL."""
+    return _rows(spark, [tuple({"DATA_INICIO": s, **values}.get(c) for c in TRIP_COLUMNS) for s in starts])
 
 
-def test_gold_two_trip_day(spark):
-    silver = spark.createDataFrame(
-        [("2016-01-27", "2016-01-27", 9, "Reunião", "Pessoal", "Sul", "Cais"), ("2016-01-27", "2016-01-28", 42, "Visita", "Negocio", "Cais", "Sul")],
-        "DATA_INICIO string, DATA_FIM string, DISTANCIA long, PROPOSITO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string",
-    )
-    row = daily_report(silver, JANUARY).first()
-    assert tuple(row) == ("2016-01-27", 2, 1, 1, 42, 9, 25.5, 1, 1)
+def test_bronze_holds_both_ends_of_the_window_and_nothing_beyond(spark):
+    starts = ["12-31-2015 23:59", "01-01-2016 0:00", "1-31-2016 23", "02-01-2016 0:00", "01-01-2017 10:00", "31-01-2016 10:00", None]
+    got = ingest(_starting(spark, starts), JANUARY)
+    assert Counter(r["DATA_INICIO"] for r in got.collect()) == Counter([D(2016, 1, 1), D(2016, 1, 31)])
+
+
+def test_bronze_leaves_all_other_columns_raw(spark):
+    odd = {"DATA_FIM": "never", "CATEGORIA": " NEGÓCIO", "LOCAL_FIM": "", "DISTANCIA": "1,5 km", "PROPOSITO": "a;b"}
+    row = ingest(_starting(spark, ["01-10-2016 8:30"], **odd), JANUARY).first().asDict()
+    assert row == {"DATA_INICIO": D(2016, 1, 10), "LOCAL_INICIO": None, **odd}
+
+
+@pytest.mark.parametrize(
+    "column,raw,cleaned",
+    [
+        ("DATA_FIM", "01-02-2016 0:15", "2016-01-02"),
+        ("DATA_FIM", "02-30-2016 10:00", None),
+        ("DISTANCIA", "-3.99", -3),
+        ("DISTANCIA", "12 km", None),
+        ("PROPOSITO", None, "Desconhecido"),
+        ("PROPOSITO", "", ""),
+        ("CATEGORIA", "pessoal ", "pessoal "),
+    ],
+)
+def test_silver_cleans_text_and_bronze_alike(spark, column, raw, cleaned):
+    trips = _starting(spark, ["01-01-2016 23:50", "02-01-2016 0:10"], **{column: raw})
+    for given in (trips, ingest(trips, JANUARY)):
+        (row,) = clean(given, JANUARY).collect()
+        assert (row["DATA_INICIO"], row[column]) == ("2016-01-01", cleaned)
+
+
+def test_gold_counts_every_category_but_only_known_distances(spark):
+    day = []
+    for i, category in enumerate(["Negocio", "Negocio", "Negocio", "Pessoal", "Lazer", None]):
+        day.append(_starting(spark, [f"01-20-2016 {i}:00"], CATEGORIA=category, DISTANCIA=[None, "x", "6", "8", "0", "10"][i], PROPOSITO="Reunião" if i == 4 else None))
+    trips = day[0]
+    for more in day[1:]:
+        trips = trips.unionByName(more)
+    (row,) = daily_report(clean(trips, JANUARY), JANUARY).collect()
+    assert tuple(row) == ("2016-01-20", 6, 3, 1, 10, 0, 6.0, 1, 5)
 
 
 def test_gold_null_only_day_and_duplicates(spark):

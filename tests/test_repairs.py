@@ -10,11 +10,18 @@ import pytest
 from ridelake.operators.components import linked_components
 from ridelake.operators.learn import forecast_daily_trips
 from ridelake.operators.places import duration_stats, name_variants
-from ridelake.plans.incremental import BRONZE_WITH_SOURCE, affected_days, ingest_files_incrementally
+from ridelake.plans.incremental import (
+    BRONZE_WITH_SOURCE,
+    affected_days,
+    compact_layer,
+    ingest_files_incrementally,
+    refresh_report_days,
+    with_unlisted,
+)
 from ridelake.plans.pipeline import LayerPaths, replay_requests
 from ridelake.schema import TRIP_COLUMNS
 from ridelake.sources.layers import read_layer, workspace
-from ridelake.streaming.trips import with_lateness
+from ridelake.streaming.trips import start_report_stream, with_lateness
 
 RAW = ", ".join(f"{c} string" for c in TRIP_COLUMNS)
 YEAR = ("01-01-2016", "12-31-2016")
@@ -54,6 +61,52 @@ def test_ingest_stopped_halfway_loads_every_row_once(spark):
     assert Counter(map(tuple, stored)) == Counter((f, dt.date(2016, int(s[:2]), int(s[3:5]))) for s, *_, f in rows)
 
 
+def test_a_file_listed_twice_counts_once(spark):
+    listings = [(1, "a", dt.datetime(2016, 1, 20)), (2, "a", dt.datetime(2016, 1, 20)), (3, "a", dt.datetime(2016, 3, 1))]
+    listed = spark.createDataFrame(listings, "file_id long, src_file string, landed_at timestamp_ntz")
+    raw = trips(spark, [("01-02-2016 1:00", None, "A", "B", "a"), ("01-19-2016 1:00", None, "A", "B", "a")])
+    root = workspace(spark, "test-listed-twice")
+    ingest_files_incrementally(spark, raw, listed, f"{root}/bronze", f"{root}/record")
+    assert read_layer(spark, f"{root}/bronze", BRONZE_WITH_SOURCE).count() == 2
+    assert Counter(r.is_late for r in with_lateness(raw, listed, 14).collect()) == {True: 1, False: 1}
+
+
+def test_refreshed_days_count_files_that_the_listing_lacks(spark):
+    listings = [(1, "old", dt.datetime(2016, 6, 1)), (2, "new", dt.datetime(2016, 7, 2))]
+    listed = spark.createDataFrame(listings, "file_id long, src_file string, landed_at timestamp_ntz")
+    raw = trips(spark, [("05-01-2016 1:00", None, "A", "B", f) for f in ("old", "new", "unlisted")] + [("05-02-2016 1:00", None, "A", "B", "old")])
+    root = workspace(spark, "test-unlisted")
+    ingest_files_incrementally(spark, raw, with_unlisted(listed, raw), f"{root}/bronze", f"{root}/record")
+    bronze = read_layer(spark, f"{root}/bronze", BRONZE_WITH_SOURCE)
+    found = refresh_report_days(bronze, listed, f"{root}/gold", dt.datetime(2016, 7, 1), YEAR).collect()
+    assert [(r.DT_REFE, r.QT_CORR) for r in found] == [(dt.date(2016, 5, 1), 3)]
+
+
+def test_a_compacted_layer_takes_new_files(spark):
+    files = [(i, f"f{i}", dt.datetime(2016, 1 + i, 5)) for i in range(3)]
+    listed = spark.createDataFrame(files, "file_id long, src_file string, landed_at timestamp_ntz")
+    raw = trips(spark, [(f"01-0{d}-2016 10:00", None, "A", "B", f"f{i}") for i in range(3) for d in (1, 2, 2)])
+    root = workspace(spark, "test-compact-ingest")
+    assert ingest_files_incrementally(spark, raw, listed, f"{root}/bronze", f"{root}/record", max_batches=2) == 2
+    compacted = compact_layer(spark, f"{root}/bronze", f"{root}/compact", BRONZE_WITH_SOURCE)
+    assert {(r.DATA_INICIO.day, r.n_rows, r.n_files) for r in compacted.collect()} == {(1, 2, 1), (2, 4, 1)}
+    assert ingest_files_incrementally(spark, raw, listed, f"{root}/compact", f"{root}/record") == 1
+    stored = read_layer(spark, f"{root}/compact", BRONZE_WITH_SOURCE).select("src_file", "DATA_INICIO").collect()
+    assert Counter(map(tuple, stored)) == Counter((f"f{i}", dt.date(2016, 1, d)) for i in range(3) for d in (1, 2, 2))
+    again = compact_layer(spark, f"{root}/compact", f"{root}/again", BRONZE_WITH_SOURCE)
+    assert {(r.DATA_INICIO.day, r.n_rows, r.n_files) for r in again.collect()} == {(1, 3, 1), (2, 6, 1)}
+
+
+def test_the_report_is_current_after_each_file(spark):
+    root = workspace(spark, "test-live-report")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    for n in (1, 2):
+        trips(spark, [("05-01-2016 1:00", None, "A", "B", f"f{n}")] * n).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        start_report_stream(session, f"{root}/landing", f"{root}/gold", f"{root}/checkpoint", YEAR, 1).awaitTermination()
+        assert [r.QT_CORR for r in read_layer(spark, f"{root}/gold", "gold").collect()] == [(n * n + n) // 2]
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "Asia/Tokyo"])
 def test_cutoff_is_local_time(spark, zone):
     files = [(1, "old", dt.datetime(2016, 6, 30, 23, 30)), (2, "new", dt.datetime(2016, 7, 1, 0, 0))]
