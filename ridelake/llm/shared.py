@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ridelake.sources.layers import workspace
 
-#: Rows of keys that a join sends whole to every executor; more are joined by a shuffle.
-BROADCAST_ROWS = 400_000
+#: Bytes of keys, written as text, that a join sends whole to every executor; more are joined by a shuffle.
+BROADCAST_BYTES = 16 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -21,14 +21,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def matching(rows: DataFrame, keys: DataFrame, on: list[str], how: str = "left_semi", limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Join wide ``rows`` with narrow ``keys`` without moving ``rows`` where the keys are few.
+def matching(rows: DataFrame, keys: DataFrame, on: list[str], how: str = "left_semi", limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Join wide ``rows`` with ``keys`` without moving ``rows`` where the keys are small.
 
-    ``keys`` must be a stored table, as it is counted first. Up to ``limit`` keys are
+    ``keys`` must be a stored table, as it is measured first. Up to ``limit`` bytes are
     broadcast; beyond that both sides are shuffled. Both ways return the same rows. NULL
     keys match NULL keys.
     """
-    few = keys.count() <= limit
+    few = (keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
     keys = keys.withColumnsRenamed({c: f"_key_{c}" for c in on})
     same = F.lit(True)
     for c in on:

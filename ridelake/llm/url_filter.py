@@ -1,7 +1,7 @@
 """URL filtering against host and path rules by hashed expressions.
 
-Each distinct host and path is expanded into every host suffix combined with every directory
-prefix of the path. The expressions meet the rules on the first four bytes of their SHA-256
+Each distinct host and path is expanded into its host suffixes combined with the directory prefixes
+of its path, as deep as some rule reaches. The expressions meet the rules on the first four bytes of their SHA-256
 digests, an equi-join on small numbers; the full digests then confirm a match. Of the rules
 that fit, the longest decides. Only URLs without a fitting rule get the default verdict.
 """
@@ -48,20 +48,23 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise(F.lit(""))
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """``suffix/prefix`` texts: the host and each suffix after a dot, with each prefix of the path that ends in ``/``."""
-    labels = F.split(host, r"\.")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
-    parts = F.split(path, "/")
-    prefixes = F.when(
-        F.size(parts) > 1,
-        F.transform(
-            F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))
-        ),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: _expression(s, p))))
+def _host_depth(host: Column) -> Column:
+    return F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
+
+
+def _path_depth(path: Column) -> Column:
+    return F.length(path) - F.length(F.replace(path, F.lit("/")))
+
+
+def _expressions(depths: list[tuple[int, int]]) -> Column:
+    """``suffix prefix`` texts of a row's ``host`` and ``path``, for each wanted number of host labels and of slashes."""
+    wanted = []
+    for labels, slashes in depths:
+        suffix = F.substring_index("host", ".", -labels)
+        prefix = F.concat(F.substring_index("path", "/", slashes), F.lit("/")) if slashes else F.lit("")
+        reached = (F.col("host_depth") >= labels) & (F.col("path_depth") >= slashes)
+        wanted.append(F.when(reached, _expression(suffix, prefix)))
+    return F.array_compact(F.array(*wanted).cast("array<string>"))
 
 
 def _expression(host: Column, path: Column) -> Column:
@@ -69,20 +72,25 @@ def _expression(host: Column, path: Column) -> Column:
 
 
 def filter_urls(urls: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT) -> DataFrame:
-    """Add ``host, path, rule, verdict`` to rows with a column ``url``; all other columns stay.
+    """Add ``host, path, rule, verdict`` to rows with a column ``url``, replacing columns of these names.
 
     ``rules`` has ``rule_host, rule_path, rule_verdict``. A rule fits a host and its
     subdomains where the path starts with the rule's path. The longest rule text wins, then
     the longer host, then ``block``. ``rule`` is host and path joined, NULL where none fits.
     NULL URLs and URLs without ``://`` have an empty host and path and fit no rule.
     """
+    urls = urls.drop("host", "path", "rule", "verdict")
     given = urls.withColumns({"host": F.coalesce(url_host(F.col("url")), F.lit("")), "path": F.coalesce(url_path(F.col("url")), F.lit(""))})
     # A rule path that ends inside a segment is looked up by its last whole directory.
-    keyed = rules.withColumn("digest", F.sha2(_expression(F.col("rule_host"), F.regexp_extract("rule_path", r"^.*/", 0)), 256))
-    keyed = keyed.withColumnRenamed("digest", "rule_digest").withColumn("short", F.substring("rule_digest", 1, 8))
+    rule_prefix = F.regexp_extract("rule_path", r"(?s)^.*/", 0)
+    keyed = rules.withColumn("rule_digest", F.sha2(_expression(F.col("rule_host"), rule_prefix), 256))
+    keyed = keyed.withColumn("short", F.substring("rule_digest", 1, 8))
+    # One row per pair of depths: a few, however many rules there are.
+    depths = rules.select(_host_depth(F.col("rule_host")), _path_depth(rule_prefix)).distinct().collect()
     looked_up = (
         given.select("host", "path").distinct()
-        .withColumn("expression", F.explode(_expressions(F.col("host"), F.col("path"))))
+        .withColumns({"host_depth": _host_depth(F.col("host")), "path_depth": _path_depth(F.col("path"))})
+        .withColumn("expression", F.explode(_expressions([tuple(d) for d in depths])))
         .select("host", "path", F.sha2("expression", 256).alias("digest"))
         .withColumn("short", F.substring("digest", 1, 8))
     )

@@ -3,6 +3,9 @@
 ``write_archives`` stores one record per page in plain WARC 1.1 files through Spark's text
 writer. Equal payloads are stored once: the first record is a response, the others revisit it.
 
+Every record of an archive names the archive's own random id first. No payload can hold that id, so
+files of any size are cut there and read by many tasks, a record at a time.
+
 ``capture_history`` reads archives and orders all captures by URL key and time, as an external
 merge: each batch of captures is sorted where it was read, cut at the borders of key ranges, and
 sent as one packed row per range; each range then merges its sorted slices with a loser tree.
@@ -13,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -21,15 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import matching, stored, table
+from ridelake.llm.words import sliced, utf8_texts
 from ridelake.sources.layers import workspace
 
 END = "\r\n\r\n"
-#: Records in one archive file. A file is read by one task, and whole.
-RECORDS_PER_FILE = 2000
 #: Captures in one range of the merged index, about.
 CAPTURES_PER_RANGE = 50_000
-#: Captures looked at to place the borders of ranges.
-BORDER_SAMPLE = 20_000
+#: Captures looked at to place the borders of ranges: so many at least, and so many for each range.
+BORDER_SAMPLE, BORDER_SAMPLE_PER_RANGE = 20_000, 20
+#: An archive's first line and the field that holds its id.
+RECORD_START = "WARC/1.1\r\nWARC-Warcinfo-ID: "
 
 CAPTURE = [
     ("url_key", pa.string()),
@@ -74,10 +79,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     is_revisit = F.col("refers_to").isNotNull()
     head = F.concat_ws(
         "\r\n",
-        F.lit("WARC/1.1"),
+        F.lit(f"{RECORD_START}<{uuid.uuid4().urn}>"),
         F.concat(F.lit("WARC-Type: "), F.when(is_revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">")),
@@ -89,7 +94,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     body = F.when(is_revisit, "").otherwise(F.coalesce("html", F.lit("")))
     length = F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size"))
     record = F.concat(head, F.lit("\r\nContent-Length: "), length, F.lit(END), http, body)
-    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", END).text(path)
 
 
 def url_key(url: str) -> str:
@@ -101,32 +106,32 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + rest
 
 
-def parse_records(archive: bytes) -> Iterator[tuple]:
-    """Captures of a WARC file, in its order. Responses are measured and digested anew."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in archive[at:end].decode("utf-8", "replace").split("\r\n")[1:])
-        at = end + 4 + int(fields["Content-Length"])
-        block = archive[end + 4 : at]
-        at += 4
-        http = block.index(b"\r\n\r\n")
-        page, target = (re.search(r"urn:page:(-?\d+)", fields.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
-        if fields["WARC-Type"] == "response":
-            payload = memoryview(block)[http + 4 :]
-            size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        else:
-            size = int(re.search(rb"Content-Length: (\d+)", block[:http])[1])
-            digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-        yield (
-            url_key(fields.get("WARC-Target-URI", "")),
-            fields.get("WARC-Date", ""),
-            int(page[1]) if page else None,
-            size,
-            digest,
-            fields["WARC-Type"],
-            int(target[1]) if target else None,
-        )
+def parse_record(record: memoryview) -> tuple:
+    """The capture of one WARC record, from behind its id on. Responses are measured and digested anew."""
+    head, at = b"", 0
+    while END.encode() not in head:
+        head, at = head + record[at : at + 4096], at + 4096
+    end = head.index(END.encode())
+    fields = dict(line.split(": ", 1) for line in head[:end].decode("utf-8", "replace").split("\r\n"))
+    block = record[end + 4 : end + 4 + int(fields["Content-Length"])]
+    start = bytes(block[:4096])
+    http = start.index(END.encode())
+    page, target = (re.search(r"urn:page:(-?\d+)", fields.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
+    if fields["WARC-Type"] == "response":
+        payload = block[http + 4 :]
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    else:
+        size = int(re.search(rb"Content-Length: (\d+)", start[:http])[1])
+        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    return (
+        url_key(fields.get("WARC-Target-URI", "")),
+        fields.get("WARC-Date", ""),
+        int(page[1]) if page else None,
+        size,
+        digest,
+        fields["WARC-Type"],
+        int(target[1]) if target else None,
+    )
 
 
 def _order(capture: tuple) -> tuple:
@@ -174,16 +179,18 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive in batch.column("content"):
-                yield _batch(sorted(parse_records(archive.as_py()), key=_order))
-
-    archives = spark.read.format("binaryFile").load(path).select("content")
-    runs = stored(archives.mapInArrow(read, _SCHEMA), "capture-runs")
+        for batch in sliced(batches):
+            yield _batch(sorted((parse_record(text.data) for text in utf8_texts(batch.column("value"))), key=_order))
+
+    # The lines of an archive up to its first id.
+    opening = spark.read.option("lineSep", "\r\n").text(path).where(F.col("value").startswith("WARC-Warcinfo-ID: ")).first()
+    boundary = f"WARC/1.1\r\n{opening['value']}\r\n" if opening else END
+    records = spark.read.option("lineSep", boundary).text(path).where("value != ''")
+    runs = stored(records.mapInArrow(read, _SCHEMA), "capture-runs")
     total = runs.count()
     ranges = max(1, round(total / CAPTURES_PER_RANGE))
     order = ["url_key", "captured_at", "page_id"]
-    share = min(1.0, BORDER_SAMPLE / max(total, 1))
+    share = min(1.0, max(BORDER_SAMPLE, BORDER_SAMPLE_PER_RANGE * ranges) / max(total, 1))
     sample = sorted(_order(tuple(r)) for r in runs.select(*order).sample(share, seed=1).collect())
     borders = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
 
@@ -221,9 +228,9 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
 def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture history of all pages, through archives written to the shared folder.
 
-    Page ids rise with the crawl, so they serve as capture times, in seconds.
+    Page ids rise with the crawl, so they serve as capture times, in microseconds.
     """
-    pages = table(spark, data_dir, "pages").withColumn("captured_at", F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    pages = table(spark, data_dir, "pages").withColumn("captured_at", F.timestamp_micros(F.coalesce("page_id", F.lit(0))))
     path = workspace(spark, "archives")
     write_archives(pages, path)
     return capture_history(spark, path).select(

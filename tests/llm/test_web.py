@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm import url_filter, warc
+from ridelake.sources.layers import workspace
 
 RULES = [*url_filter.RULES, ("sub.example.net", "/en/a", "block"), ("example.org", "/", "block")]
 URLS = [
@@ -75,6 +76,33 @@ PAGES = [
 ]
 
 
+def test_long_urls_and_columns_of_the_same_names(spark):
+    urls = ["http://a.example.net" + "/" * 100_000, "http://" + "a." * 100_000 + "net/x", "http://example.com/de/" + "x/" * 50_000]
+    rows = [(i, url, "old", "old", "old") for i, url in enumerate(urls * 2)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, rule string, verdict string, host string")
+    found = url_filter.filter_urls(frame, url_filter.rule_table(spark, RULES))
+    assert found.columns == ["page_id", "url", "host", "path", "rule", "verdict"]
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found.collect()} == {i: judged(url) for i, url, *_ in rows}
+
+
+def test_large_pages_and_page_ids(spark):
+    """Archives larger than a task reads at once, and ids that are no time in seconds."""
+    rows = spark.range(60).select((F.col("id") * 10**16).alias("page_id"), F.lit("http://a.example/").alias("url"), F.concat(F.col("id").cast("string"), F.repeat(F.lit("\r\n\r\nWARC/1.1\r\n"), 80_000)).alias("html"))
+    folder = workspace(spark, "large-pages")
+    rows.coalesce(1).write.parquet(f"{folder}/pages.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5m")
+    try:
+        found = warc.page_captures(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    payloads = {i * 10**16: f"{i}{'\r\n\r\nWARC/1.1\r\n' * 80_000}".encode() for i in range(60)}
+    assert {(r.page_id, r.payload_bytes, r.payload_digest) for r in found} == {
+        (i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode()) for i, p in payloads.items()
+    }
+    assert len(found) == 60
+
+
 @pytest.mark.parametrize("least", [0, 5])
 def test_archives_round_trip(spark, tmp_path, least):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
