@@ -7,7 +7,10 @@ key can undo it. Surrogates keep the length, punctuation and letter case of numb
 the gender of a title and the script of a name.
 
 Two things must not get one surrogate, and no surrogate may be another's real value. All distinct
-values of the corpus are checked; those that clash draw again until none do.
+values of the corpus are checked; those that clash draw again until none do. Where the corpus holds
+over a quarter of all numbers of a length, or of all IP addresses, too few are free for that. A keyed
+permutation then swaps these values among themselves: surrogates stay distinct, but may be
+another's real value.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ PATTERNS = {
     "account": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "number": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}|\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?!\w)"
-    r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
+    r"|(?<![\w+])\+(?=(?:[ .-]?\d){8})\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
     # "MS Word" names no person.
     "name": rf"\b(?!MS \p{{Lu}}\p{{Ll}})(?:{_TITLE})\b\.? \p{{Lu}}[\p{{Lu}}\p{{Ll}}]+(?:[ -]\p{{Lu}}[\p{{Lu}}\p{{Ll}}]+)?",
 }
@@ -123,6 +126,48 @@ def keyed_digest(canonical: Column, kind: Column, attempt: Column, key: str) ->
     return F.sha2(F.concat_ws("\x1f", F.lit(key), inner), 256)
 
 
+#: Marks values that a permutation swaps instead of a draw.
+PERMUTED = -1
+#: Rounds in which each half of a value is shifted by a keyed digest of the other.
+ROUNDS = 4
+
+
+def _swapped(halves: list[Column], sizes: list[Column], key: str) -> list[Column]:
+    """Two numbers under ``sizes``, permuted among all such pairs: each step can be undone, so none meet."""
+    halves = list(halves)
+    for step in range(ROUNDS):
+        to = step % 2
+        digest = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(step), *(s.cast("string") for s in sizes), halves[1 - to].cast("string")), 256)
+        halves[to] = (halves[to] + F.conv(F.substring(digest, 1, 14), 16, 10).cast("long")) % sizes[to]
+    return halves
+
+
+def permuted(canonical: Column, kind: Column, key: str) -> Column:
+    """Another number of the same length and first digit, or another IP address; different for each value."""
+    rest = F.length(canonical) - 1
+    left = F.floor(rest / 2).cast("int")
+    lengths = [left, (rest - left).cast("int")]
+    parts = [F.concat(F.lit("0"), canonical.substr(F.lit(2), left)), canonical.substr(left + 2, lengths[1])]
+    sizes = [F.rpad(F.lit("1"), n + 1, "0").cast("long") for n in lengths]
+    # The first digit belongs to the key, as numbers are swapped with those that share it.
+    tens = _swapped([p.try_cast("long") for p in parts], sizes, key)
+    number = F.concat(F.substring(canonical, 1, 1), *(F.when(n > 0, F.lpad(t.cast("string"), n, "0")).otherwise("") for t, n in zip(tens, lengths, strict=True)))
+    octets = [F.get(F.split(canonical, r"\."), F.lit(i)).try_cast("long") for i in range(4)]
+    pairs = _swapped([octets[0] * 256 + octets[1], octets[2] * 256 + octets[3]], [F.lit(65536).cast("long")] * 2, key)
+    ip = F.concat_ws(".", *(part.cast("string") for pair in pairs for part in (F.floor(pair / 256), pair % 256)))
+    return F.when(kind == "ip", ip).otherwise(number)
+
+
+def _crowded(values: DataFrame) -> DataFrame:
+    """``values`` with ``crowded``: over a quarter of all values of this form occur."""
+    form = F.when(F.col("kind") == "number", F.concat(F.length("canonical").cast("string"), F.lit(" "), F.substring("canonical", 1, 1)))
+    form = form.when(F.col("kind") == "ip", "ip").otherwise("")
+    most = F.when(F.col("form") == "ip", F.lit(2.0**32)).when(F.col("form") != "", F.pow(F.lit(10.0), F.split("form", " ")[0].try_cast("int") - 1))
+    formed = values.withColumn("form", form)
+    full = formed.where("form != ''").groupBy("form").agg(F.count(F.lit(1)).alias("n")).where(4 * F.col("n") > most).select("form", F.lit(True).alias("full"))
+    return formed.join(full, "form", "left").select("kind", "canonical", F.coalesce("full", F.lit(False)).alias("crowded"))
+
+
 def surrogate(canonical: Column, kind: Column, attempt: Column, digest: Column) -> Column:
     """The surrogate's canonical form. Names and addresses grow with each attempt, so free ones never run out."""
     octets = [F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10) for i in range(4)]
@@ -177,8 +222,12 @@ def _settled(values: DataFrame, key: str) -> DataFrame:
     """``kind, canonical, attempt`` of all values that clashed and drew again.
 
     Of values with one surrogate, the one that settled first keeps it. A surrogate that equals a
-    real value is given up by all.
+    real value is given up by all. A draw clashes at most every other time, as crowded forms take no
+    part: their values are ``PERMUTED``.
     """
+    divided = stored(_crowded(values), "divided-values")
+    values = divided.where("not crowded").drop("crowded")
+    swapped = divided.where("crowded").select("kind", "canonical", F.lit(PERMUTED).alias("attempt"))
 
     def drawn(values: DataFrame) -> DataFrame:
         of = [F.col(c) for c in ("canonical", "kind", "attempt")]
@@ -197,7 +246,7 @@ def _settled(values: DataFrame, key: str) -> DataFrame:
         real = state.join(values.withColumnRenamed("canonical", "new"), ["kind", "new"], "left_semi").select("kind", "canonical")
         clashing = stored(taken.unionByName(real).distinct(), "clashing-surrogates")
         if clashing.isEmpty():
-            return state.where("attempt > 0").select("kind", "canonical", "attempt")
+            return state.where("attempt > 0").select("kind", "canonical", "attempt").unionByName(swapped)
         again = matching(state, clashing.withColumn("again", F.lit(1)), ["kind", "canonical"], "left")
         again = again.select("kind", "canonical", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt"))
         state = drawn(again)
@@ -237,7 +286,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "canonical": lambda v: _canonical(v["value"], v["kind"]),
         "attempt": attempt,
         "digest": lambda v: keyed_digest(v["canonical"], v["kind"], v["attempt"], key),
-        "new": lambda v: surrogate(v["canonical"], v["kind"], v["attempt"], v["digest"]),
+        "new": lambda v: F.when(v["attempt"] == PERMUTED, permuted(v["canonical"], v["kind"], key)).otherwise(
+            surrogate(v["canonical"], v["kind"], v["attempt"], v["digest"])
+        ),
     }.items():
         new = F.transform(new, _with_field(name, step))
     new = F.transform(new, lambda v: _in_format(v["value"], v["kind"], v["new"]))

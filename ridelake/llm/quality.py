@@ -32,22 +32,13 @@ START_GOOD, START_RIGHT = 0.9, 0.9
 TOLERANCE = 1e-4
 
 
-#: Low bits of a sorted window that hold its start: texts of up to 16 million words.
-START_BITS = 24
-
-
 def _sorted_windows(words: Column) -> Column:
-    """Starts of all 3-word windows, equal windows side by side.
-
-    Each window becomes one number, its hash in the high bits and its start in the low ones,
-    so that sorting numbers is enough.
-    """
+    """Starts of all 3-word windows, equal windows side by side, as they are sorted by hash."""
 
-    def packed(word: Column, i: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)), START_BITS).bitwiseOR(i)
+    def keyed(word: Column, i: Column) -> Column:
+        return F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))
 
-    numbers = F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), packed))
-    return F.transform(numbers, lambda v: v.bitwiseAND((1 << START_BITS) - 1).cast("int"))
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), keyed))["at"]
 
 
 def _repeated_windows(words: Column, order: Column) -> Column:

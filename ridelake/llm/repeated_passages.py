@@ -38,14 +38,20 @@ ROW = ["doc_id", "text_key"]
 
 
 def window_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser, first window and number of windows of each run of windows that share a minimiser."""
+    """Minimiser, first window and number of windows of each run of windows that share a minimiser.
+
+    A run ends where its minimiser would have to be found in another place, at most as many windows
+    on as a minimiser has places in a window. Repetitive texts make no more runs than others.
+    """
     if len(hashes) < WINDOW:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams = runs_of(hashes, MINIMISER_WORDS)
-    per_window = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - MINIMISER_WORDS + 1)
-    at = per_window.argmin(axis=1) + np.arange(len(per_window))
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    return grams[at[first]], first, np.diff(first, append=len(at))
+    places = WINDOW - MINIMISER_WORDS + 1
+    least = np.lib.stride_tricks.sliding_window_view(grams, places).min(axis=1)
+    change = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    since = np.arange(len(least)) - np.repeat(change, np.diff(change, append=len(least)))
+    first = np.flatnonzero(since % places == 0)
+    return least[first], first, np.diff(first, append=len(least))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
