@@ -170,12 +170,16 @@ def learn_languages(labelled: DataFrame, most: int = MAX_TRAINING_TEXTS) -> Lang
 
     drawn = labelled.where(draw < share).mapInArrow(count, "doc_id long, lang string, rows array<int>, counts array<int>")
     sample = drawn.limit(most + most // 10).toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")])
-    return train(
+    model = train(
         [
-            (lang.as_py(), rows.values.to_numpy().astype(np.int64), counts.values.to_numpy())
+            (lang.as_py(), rows.values.to_numpy(), counts.values.to_numpy())
             for lang, rows, counts in zip(sample["lang"], sample["rows"], sample["counts"], strict=True)
         ]
     )
+    # The sample is large beside the model: its memory is given back before the corpus is read.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -217,6 +217,15 @@ def _links_across_components(
     return met.groupBy("band", "first", "last").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` once ``links`` join some of their components: only those components are looked at again."""
+    known = labels.select(F.col("node"), F.col("component"))
+    ends = links.join(known.toDF("a", "of_a"), "a", "left").join(known.toDF("b", "of_b"), "b", "left")
+    merged = linked_components(ends.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")), "a", "b")
+    moved = known.join(merged.toDF("component", "new"), "component", "left")
+    return moved.select("node", F.coalesce("new", "component").alias("component")).unionByName(merged)
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Groups of near-duplicate texts.
 
@@ -267,7 +276,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     labels = linked_components(links, "a", "b")
     across = stored(_links_across_components(buckets, labels, classes, sets, percent, fewest), "more-links")
     if not across.isEmpty():
-        labels = linked_components(links.unionByName(across), "a", "b")
+        labels = _joined(labels, across)
 
     groups = classes.select("set_key", "class_id").join(labels.toDF("class_id", "component"), "class_id", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "class_id"))
