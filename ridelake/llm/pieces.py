@@ -33,22 +33,30 @@ from ridelake.llm.words import sliced, utf8_texts
 SPACE = "▁"
 #: How far a character without a piece lies under the lowest score.
 UNKNOWN_PENALTY = 10.0
-#: Words a task remembers before it starts anew.
+#: Words a task remembers before it forgets those it has not met again.
 REMEMBERED = 100_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class _Segmented(dict):
-    """Piece ids of each word, as bytes of 32-bit integers; unmet words are segmented on first use."""
+    """Piece ids of each word, as bytes of 32-bit integers; unmet words are segmented on first use.
+
+    A full memory becomes the older one, from which words move back when they are met again. So
+    frequent words stay, and at most twice ``REMEMBERED`` words are held.
+    """
 
     def __init__(self, segment):
         super().__init__()
         self._segment = segment
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._segment(word)).tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            ids = array("i", self._segment(word)).tobytes()
         if len(word) < 64:
             if len(self) >= REMEMBERED:
+                self._older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
