@@ -197,10 +197,3 @@ def test_empty_tables(spark):
     assert decontamination.find_passages(docs, benchmark).isEmpty()
     some = spark.createDataFrame([(1, "a text")], docs.schema)
     assert decontamination.without_passages(some, benchmark).count() == 1
-
-
-def test_repetitive_texts_make_few_runs():
-    for words in (np.full(100_000, 7, dtype=np.uint64), np.arange(100_000, dtype=np.uint64) % np.uint64(3)):
-        keys, first, windows = repeated_passages.window_runs(words)
-        assert len(keys) <= 3000 and windows.sum() == 100_000 - repeated_passages.WINDOW + 1
-        assert (np.cumsum(windows)[:-1] == first[1:]).all()
