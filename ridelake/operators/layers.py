@@ -93,15 +93,16 @@ def ingest(raw: DataFrame, window, text_window: bool = False, keep=()) -> DataFr
     return trips.where(admitted).withColumn(START_COLUMN, start_day_of(trips))
 
 
-def clean(trips: DataFrame, window) -> DataFrame:
+def clean(trips: DataFrame, window, keep=()) -> DataFrame:
     """Silver transform: ISO day strings, whole distance, default purpose, window filter.
 
     The start may be a stored date (bronze) or raw text. The window is applied to the day
     before it is formatted, so on a stored bronze layer it becomes a partition filter. A bad
-    end time or distance becomes NULL and the row stays.
+    end time or distance becomes NULL and the row stays. ``keep`` names further input columns
+    to carry along unchanged.
     """
     window = DateWindow.of(window)
-    trips = select_trip_columns(trips, BRONZE_ORDER)
+    trips = trips.select(*BRONZE_ORDER, *keep) if keep else select_trip_columns(trips, BRONZE_ORDER)
     day = start_day_of(trips)
     return trips.where(starts_in(trips, window)).select(
         format_day(day).alias("DATA_INICIO"),
@@ -111,6 +112,7 @@ def clean(trips: DataFrame, window) -> DataFrame:
         F.col("CATEGORIA"),
         F.col("LOCAL_INICIO"),
         F.col("LOCAL_FIM"),
+        *keep,
     )
 
 
@@ -122,11 +124,12 @@ def _report_day(df: DataFrame, column: str = START_COLUMN):
     return F.try_to_date(F.col(column), "yyyy-MM-dd")
 
 
-def daily_report(silver: DataFrame, window, day_as_date: bool | None = None) -> DataFrame:
+def daily_report(silver: DataFrame, window, day_as_date: bool | None = None, further=()) -> DataFrame:
     """Gold transform: one row per start day with trips and the eight report measures.
 
     ``DT_REFE`` keeps the input's day type (a date from storage, ISO text in memory) unless
-    ``day_as_date`` forces one. Days without trips have no row.
+    ``day_as_date`` forces one. Days without trips have no row. ``further`` aggregates follow the
+    eight measures.
     """
     window = DateWindow.of(window)
     day = _report_day(silver)
@@ -135,7 +138,7 @@ def daily_report(silver: DataFrame, window, day_as_date: bool | None = None) ->
         key = F.col(START_COLUMN)
     else:
         key = day if day_as_date else format_day(day)
-    return keyed.groupBy(key.alias(REPORT_DAY)).agg(*report_measures())
+    return keyed.groupBy(key.alias(REPORT_DAY)).agg(*report_measures(), *further)
 
 
 def documented_report(raw: DataFrame, window) -> DataFrame:

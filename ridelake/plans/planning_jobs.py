@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from ridelake.operators import approx, graph, history, places, planning, sampling
 from ridelake.operators.layers import clean, daily_report, silver_rows
 from ridelake.plans.analysis_jobs import place_name_variants_job
+from ridelake.plans.combined import combined_report, store_all_sources
 from ridelake.plans.reference_sql import gold_sql, silver_cte, trip_day_sql, whole_distance_sql
 from ridelake.schema import YEAR_2016, DateWindow
 from ridelake.sources.layers import read_layer, workspace, write_layer
-from ridelake.sources.tables import read_table, trip_log
+from ridelake.sources.tables import landing_lines, read_table, trip_log
 
 HUB = "Terminal Veradel"
 PLACES = ("LOCAL_INICIO", "LOCAL_FIM")
@@ -100,3 +101,9 @@ def distinct_places_any_window_job(spark: SparkSession, data_dir: str) -> DataFr
         for first in range(1, 13, months)
     ]
     return approx.places_in_windows(spark.read.parquet(path), windows)
+
+
+def all_sources_daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored 2016 report over the trip log, landed CSV files and numbered exports together."""
+    log, lines, exports = trip_log(spark, data_dir), landing_lines(spark, data_dir), read_table(spark, data_dir, "trip_exports")
+    return combined_report(spark, store_all_sources(log, lines, exports, workspace(spark, "all_sources"), YEAR_2016))
