@@ -10,10 +10,10 @@ The steps, each a Spark job over the whole corpus:
 3. Candidates compare their signatures 32 positions at a time. A pair is dropped as soon as
    the posterior probability that its similarity reaches the threshold falls under
    ``MISS``; survivors are confirmed on their whole shingle sets.
-4. Confirmed links join classes to components. Buckets that still hold several components
-   compare every member outside the largest one with the rest, in blocks, so no link is lost
-   to step 2's shortcut and no task ever holds a whole bucket. Survivors are confirmed on the
-   spot, and only links that join components leave the task.
+4. Confirmed links join classes to components. Where a bucket still holds several components,
+   step 2's shortcut may have missed a link. In small buckets every member outside the
+   largest component meets the rest in one task. Members of crowded buckets meet only over
+   their rarest shingles (``pairs_by_rare_shingles``), which loses no link either.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ HASHES = BANDS * BAND_ROWS
 MISS = 1e-6
 #: Signature positions compared at a time.
 STEP = 32
-#: Members of a bucket that meet in one task, twice.
-BLOCK = 400
+#: Most members of a bucket, and most shingles that they hold together, that meet in one task.
+CROWD, CROWD_SHINGLES = 400, 4_000_000
 
 _drawn = np.random.default_rng(20)
 _SALT = _drawn.integers(0, 2**63, (HASHES, 1), dtype=np.uint64)
@@ -158,16 +158,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links_across_components(
-    buckets: DataFrame, labels: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, fewest: list[int]
-) -> DataFrame:
-    """Links ``a, b`` that join components which share a bucket, each bucket compared in blocks."""
+def _links_in_small_buckets(labelled: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, fewest: list[int]) -> DataFrame:
+    """Links ``a, b`` that join components which share a bucket, each bucket compared in one task."""
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        ids, block, first, last, label, band = (
-            group.column(c).to_numpy() for c in ("class_id", "block", "first", "last", "label", "band")
-        )
+        ids, label, band = (group.column(c).to_numpy() for c in ("class_id", "label", "band"))
         sketches = _sketch_rows(group.column("sketch"))
         bands = np.array(group.column("bands").to_pylist(), dtype=np.int64)
         # A pair is compared in the first bucket that it shares.
@@ -178,10 +174,7 @@ def _links_across_components(
         largest = of == sizes.argmax()
         links = []
         for i in np.flatnonzero(~largest):
-            others = (of != of[i]) & (largest | (np.arange(len(ids)) > i))
-            if first[0] != last[0]:
-                others &= block != block[i]
-            others = np.flatnonzero(others)
+            others = np.flatnonzero((of != of[i]) & (largest | (np.arange(len(ids)) > i)))
             others = others[~(earlier[others] == earlier[i]).any(axis=1)]
             for j in others[plausible(np.broadcast_to(sketches[i], (len(others), HASHES)), sketches[others], fewest)]:
                 if of[j] == of[i] or 100 * min(size[i], size[j]) < percent * max(size[i], size[j]):
@@ -193,6 +186,64 @@ def _links_across_components(
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
+    met = (
+        labelled.join(classes.select("class_id", "bands", "sketch"), "class_id")
+        .join(sets, "class_id")
+        .select("band", "class_id", "label", "bands", "sketch", "shingles")
+    )
+    return met.groupBy("band").applyInArrow(compare, "a long, b long").distinct()
+
+
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that may reach the threshold, found by their rarest shingles.
+
+    ``sets`` has ``class_id, label, shingles``; ``label`` names the component. All sets are put
+    in one order, rarest shingle first. If the first shingle that two sets share stands at
+    place p of n in one of them, they share at most n - p + 1. So only a set's first places can
+    hold it, and texts that share nothing but a common passage never meet. No pair that
+    reaches the threshold is lost.
+    """
+    held = sets.select("class_id", "label", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    order = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
+    # At most this many shingles are shared by a pair whose first shared one stands here.
+    rest = F.col("size") - F.col("place")
+    places = stored(
+        held.join(holders, "shingle")
+        .groupBy("class_id", "label")
+        .agg(order.alias("ordered"))
+        .select("class_id", "label", F.size("ordered").alias("size"), F.posexplode("ordered").alias("place", "at"))
+        .where((F.col("at.holders") > 1) & (100 * rest >= percent * F.col("size")))
+        .select("class_id", "label", "size", rest.alias("rest"), F.col("at.shingle").alias("shingle")),
+        "rare-shingles",
+    )
+    # Members of a shingle's largest component meet only the others, never each other.
+    main = (
+        places.groupBy("shingle", "label")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy(F.struct("shingle").alias("key"))
+        .agg(F.max_by("label", F.struct("rows", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
+        .where("labels > 1")
+        .select(F.col("key.shingle").alias("shingle"), "main")
+    )
+    sided = places.join(main, "shingle").withColumn("outside", F.col("label") != F.col("main")).drop("main")
+    # The smaller set of a pair has the shared shingle even nearer to its start.
+    small = sided.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    large = sided.withColumn("meets", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    s, g = small.alias("s"), large.alias("g")
+    return (
+        s.join(g, (F.col("s.shingle") == F.col("g.shingle")) & (F.col("s.outside") == F.col("g.meets")))
+        .where("s.label != g.label and struct(s.size, s.class_id) < struct(g.size, g.class_id)")
+        .where((100 + percent) * F.least("s.rest", "g.rest") >= percent * (F.col("s.size") + F.col("g.size")))
+        .select(F.least("s.class_id", "g.class_id").alias("a"), F.greatest("s.class_id", "g.class_id").alias("b"))
+        .distinct()
+    )
+
+
+def _links_across_components(
+    buckets: DataFrame, labels: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, fewest: list[int]
+) -> DataFrame:
+    """Links ``a, b`` that join components which share a bucket."""
     # In buckets of two, the smallest class has met every other.
     labelled = (
         buckets.where("members > 2")
@@ -201,20 +252,18 @@ def _links_across_components(
     )
     split = (
         labelled.groupBy(F.struct("band").alias("key"))
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"))
         .where("low < high")
-        .select(F.col("key.band").alias("band"), F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
-    )
-    met = (
-        labelled.join(split, "band")
-        .join(classes.select("class_id", "bands", "sketch"), "class_id")
-        .join(sets, "class_id")
-        .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"first": F.least("block", "other"), "last": F.greatest("block", "other")})
-        .select("band", "first", "last", "block", "class_id", "label", "bands", "sketch", "shingles")
+        .select(F.col("key.band").alias("band"))
     )
-    return met.groupBy("band", "first", "last").applyInArrow(compare, "a long, b long").distinct()
+    open_buckets = stored(labelled.join(split, "band"), "open-buckets")
+    crowded = (F.col("members") > CROWD) | (F.col("held") > CROWD_SHINGLES)
+    links = _links_in_small_buckets(open_buckets.where(~crowded), classes, sets, percent, fewest)
+    crowd = stored(open_buckets.where(crowded).select("class_id", "label").distinct(), "crowd")
+    if crowd.isEmpty():
+        return links
+    pairs = stored(pairs_by_rare_shingles(crowd.join(sets, "class_id"), percent), "crowd-pairs")
+    return links.unionByName(_confirmed(_surviving_pairs(pairs, classes, fewest), sets, percent))
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -250,18 +299,18 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     classes = stored(
         signed.where("doc_id is not null and n_shingles > 0")
         .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "text_key", "bands", "sketch")).alias("first"))
-        .select("set_key", F.col("first.doc_id").alias("class_id"), "first.text_key", "first.bands", "first.sketch"),
+        .agg(F.min(F.struct("doc_id", "text_key", "bands", "sketch", "n_shingles")).alias("first"))
+        .select("set_key", F.col("first.doc_id").alias("class_id"), *(f"first.{c}" for c in ("text_key", "bands", "sketch", "n_shingles"))),
         "classes",
     )
-    members = classes.select("class_id", F.explode("bands").alias("band"))
+    members = classes.select("class_id", "n_shingles", F.explode("bands").alias("band"))
     heads = (
         members.groupBy(F.struct("band").alias("key"))
-        .agg(F.min("class_id").alias("head"), F.count(F.lit(1)).alias("members"))
+        .agg(F.min("class_id").alias("head"), F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("held"))
         .where("members > 1")
-        .select(F.col("key.band").alias("band"), "head", "members")
+        .select(F.col("key.band").alias("band"), "head", "members", "held")
     )
-    buckets = stored(members.join(heads, "band"), "buckets")
+    buckets = stored(members.drop("n_shingles").join(heads, "band"), "buckets")
     candidates = buckets.where("class_id > head").select(F.col("head").alias("a"), F.col("class_id").alias("b")).distinct()
 
     compared = stored(

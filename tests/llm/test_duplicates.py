@@ -71,9 +71,9 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert {400, 401, 402, 405} <= set(ids)
 
 
-def test_links_across_a_crowded_bucket_are_found(spark, monkeypatch):
-    """A bucket's smallest member links with nobody, and its members are compared in many blocks."""
-    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+@pytest.mark.parametrize("limit,value", [("CROWD", 400), ("CROWD", 3), ("CROWD_SHINGLES", 500)])
+def test_links_missed_by_a_buckets_smallest_member_are_found(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(near_duplicates, limit, value)
     base = words(200, 4)
     rows = [(i, " ".join(edited(base, 1000 + i, 0.012))) for i in range(40)]
     sets = {i: shingles(t) for i, t in rows}
@@ -87,6 +87,34 @@ def test_links_across_a_crowded_bucket_are_found(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == reach
 
 
+@pytest.mark.parametrize("percent", [60, 75, 100])
+def test_rare_shingles_find_every_similar_pair(spark, percent):
+    """Random sets around several cores, some equal, some in one component already."""
+    draw = random.Random(percent)
+    rows = []
+    for i in range(120):
+        core = range(100 * (i % 3), 100 * (i % 3) + draw.choice([20, 40, 60]))
+        own = [1000 * (i + 1) + k for k in range(draw.choice([0, 0, 3, 9, 20]))]
+        rows.append((i, i % 3 if draw.random() < 0.4 else 100 + i, [s for s in core if draw.random() < 0.97] + own))
+    similar = {
+        (a, b)
+        for a, of_a, x in rows
+        for b, of_b, y in rows
+        if a < b and of_a != of_b and 100 * len({*x} & {*y}) >= percent * len({*x} | {*y})
+    }
+    sets = spark.createDataFrame(rows, "class_id long, label long, shingles array<long>")
+    found = [tuple(r) for r in near_duplicates.pairs_by_rare_shingles(sets, percent).collect()]
+    label = {i: of for i, of, _ in rows}
+    assert similar <= set(found) and len(found) == len(set(found))
+    assert all(a < b and label[a] != label[b] for a, b in found)
+
+
+def test_texts_that_share_only_a_passage_never_meet(spark):
+    rows = [(i, i, [*range(70), *range(1000 * (i + 1), 1000 * (i + 1) + 30)]) for i in range(300)]
+    sets = spark.createDataFrame(rows, "class_id long, label long, shingles array<long>")
+    assert near_duplicates.pairs_by_rare_shingles(sets, 75).isEmpty()
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     fewest = near_duplicates.least_agreements(0.75)
     draw = np.random.default_rng(5)
