@@ -203,17 +203,25 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     hold it, and texts that share nothing but a common passage never meet. No pair that
     reaches the threshold is lost.
     """
-    held = sets.select("class_id", "label", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    # A shingle of one set alone is shared with nobody: such shingles come first and need no row.
+    holders = stored(
+        sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"),
+        "holders",
+    )
+    # Each set is dealt out once, whole; its shingles are then put in order where they are.
+    held = sets.repartition("class_id").select(
+        "class_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     order = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
     # At most this many shingles are shared by a pair whose first shared one stands here.
-    rest = F.col("size") - F.col("place")
+    rest = F.col("shared") - F.col("place")
     places = stored(
-        held.join(holders, "shingle")
-        .groupBy("class_id", "label")
+        matching(held, holders, ["shingle"], "inner")
+        .groupBy("class_id", "label", "size")
         .agg(order.alias("ordered"))
-        .select("class_id", "label", F.size("ordered").alias("size"), F.posexplode("ordered").alias("place", "at"))
-        .where((F.col("at.holders") > 1) & (100 * rest >= percent * F.col("size")))
+        .withColumn("shared", F.size("ordered"))
+        .select("class_id", "label", "size", "shared", F.posexplode("ordered").alias("place", "at"))
+        .where(100 * rest >= percent * F.col("size"))
         .select("class_id", "label", "size", rest.alias("rest"), F.col("at.shingle").alias("shingle")),
         "rare-shingles",
     )
