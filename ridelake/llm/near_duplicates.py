@@ -270,7 +270,7 @@ def _links_across_components(
     crowd = stored(open_buckets.where(crowded).select("class_id", "label").distinct(), "crowd")
     if crowd.isEmpty():
         return links
-    pairs = stored(pairs_by_rare_shingles(crowd.join(sets, "class_id"), percent), "crowd-pairs")
+    pairs = stored(pairs_by_rare_shingles(matching(sets, crowd, ["class_id"], "inner"), percent), "crowd-pairs")
     return links.unionByName(_confirmed(_surviving_pairs(pairs, classes, fewest), sets, percent))
 
 
