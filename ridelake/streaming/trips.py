@@ -38,11 +38,13 @@ def start_bronze_stream(
     """Append bronze rows (plus ``src_file``) of newly landed files, partitioned by start day.
 
     Runs until the files available at start are processed (``availableNow``); start it
-    again after new files land. The file sink's commit log makes each file count once.
+    again after new files land. The file sink's commit log makes each file count once. The rows
+    of a day meet before they are written, so that each run adds few files to it.
     """
     bronze = ingest(trip_stream(spark, landing_path), DateWindow.of(window), keep=(SOURCE_FILE,))
     return (
-        bronze.writeStream.format("parquet")
+        bronze.hint("rebalance", "DATA_INICIO")
+        .writeStream.format("parquet")
         .partitionBy("DATA_INICIO")
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)

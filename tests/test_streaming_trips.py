@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections import Counter
 
 from ridelake.plans.pipeline import trips_by_day
 from ridelake.schema import TRIP_COLUMNS, YEAR_2016, DateWindow
+from ridelake.streaming.trips import start_bronze_stream
 
 # Trips, files and exports are made up for these tests.
 RAW = ", ".join(f"{c} string" for c in (*TRIP_COLUMNS, "src_file"))
@@ -15,6 +17,18 @@ def _trip(day, distance, file="f"):
     return (f"{day} 08:00", f"{day} 09:00", "Negocio", "A", "B", distance, "Reunião", file)
 
 
+def _files_by_day(folder):
+    return Counter(p.parent.name for p in folder.rglob("part-*.parquet") if "=" in p.parent.name)
+
+
+def test_a_run_of_the_bronze_stream_adds_one_file_to_a_day(spark, tmp_path):
+    rows = [_trip(f"03-{1 + i % 3:02d}-2016", "5") for i in range(60)]
+    spark.createDataFrame(rows, RAW).repartition(6).write.parquet(str(tmp_path / "landing"))
+    start_bronze_stream(spark, *[str(tmp_path / x) for x in ("landing", "bronze", "checkpoint")], YEAR_2016).awaitTermination()
+    assert set(_files_by_day(tmp_path / "bronze").values()) == {1}
+    assert spark.read.parquet(str(tmp_path / "bronze")).count() == 60
+
+
 def test_repeated_runs_read_trips_that_are_stored_by_day(spark):
     raw = spark.createDataFrame([_trip("03-02-2016", "5"), _trip("04-02-2016", "6"), _trip("02-30-2016", "7")], RAW)
     march = DateWindow(_dt.date(2016, 3, 1), _dt.date(2016, 3, 31))
