@@ -170,14 +170,14 @@ def documented_report(raw: DataFrame, window) -> DataFrame:
     )
 
 
-def silver_rows(raw: DataFrame, window) -> DataFrame:
+def silver_rows(raw: DataFrame, window, keep=()) -> DataFrame:
     """Silver rows computed in memory from raw trips, with the start day kept as a date.
 
     The breakdowns of the report start from these rows; they are what the stored silver
-    layer holds for the window.
+    layer holds for the window. ``keep`` names further input columns to carry along unchanged.
     """
     window = DateWindow.of(window)
-    trips = select_trip_columns(raw, BRONZE_ORDER)
+    trips = raw.select(*BRONZE_ORDER, *keep) if keep else select_trip_columns(raw, BRONZE_ORDER)
     day = start_day_of(trips)
     return trips.where(starts_in(trips, window)).select(
         day.alias("DATA_INICIO"),
@@ -187,6 +187,7 @@ def silver_rows(raw: DataFrame, window) -> DataFrame:
         F.col("CATEGORIA"),
         F.col("LOCAL_INICIO"),
         F.col("LOCAL_FIM"),
+        *keep,
     )
 
 

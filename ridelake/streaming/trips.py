@@ -9,7 +9,7 @@ rewrites whole report days, so replaying a micro-batch gives the same stored row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -17,19 +17,26 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.functions.columns import trip_day
 from ridelake.operators.layers import ingest, silver_rows
 from ridelake.operators.measures import report_measures
-from ridelake.schema import REPORT_DAY, SOURCE_FILE, TRIP_COLUMNS, DateWindow
+from ridelake.schema import GOLD_SCHEMA, REPORT_DAY, REPORT_MEASURES, SOURCE_FILE, TRIP_COLUMNS, DateWindow
+from ridelake.sources.layers import read_layer
 
 RAW_WITH_SOURCE = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in TRIP_COLUMNS] + [T.StructField(SOURCE_FILE, T.StringType(), True)]
 )
 
 
-def trip_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: What the report of a day adds up from file to file; its mean distance follows from these.
+TOTALS = [c for c in REPORT_MEASURES if c != "VL_AVG_DIST"] + ["distance_sum", "distances"]
+#: The report of a day after a file: ``step`` orders the updates of a day within a delivery.
+REPORT_UPDATE = T.StructType(
+    [*GOLD_SCHEMA, T.StructField("distance_sum", T.DoubleType()), T.StructField("distances", T.LongType())]
+    + [T.StructField(SOURCE_FILE, T.StringType()), T.StructField("step", T.IntegerType()), T.StructField("delivery", T.LongType())]
+)
+
+
+def trip_stream(spark: SparkSession, landing_path: str) -> DataFrame:
     """Raw trip lines of the Parquet files landing under ``landing_path``, as a stream."""
-    reader = spark.readStream.schema(RAW_WITH_SOURCE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_path)
+    return spark.readStream.schema(RAW_WITH_SOURCE).parquet(landing_path)
 
 
 def start_bronze_stream(
@@ -77,22 +84,77 @@ def _report_query(rows: DataFrame, window, report_path: str, checkpoint_path: st
     )
 
 
+def report_after_each_file(per_file: DataFrame, before: DataFrame, files: DataFrame) -> DataFrame:
+    """The report of each day after each file that holds trips of it, in landing order.
+
+    ``per_file`` has a row for each file and day, ``before`` the last totals of the days so far.
+    Files land by the listing's ``landed_at``, ties by ``file_id``; those it lacks come last.
+    """
+    landed = files.groupBy(SOURCE_FILE).agg(F.min(F.struct("landed_at", "file_id")).alias("landed"))
+    earlier = before.withColumns({SOURCE_FILE: F.lit(None).cast("string"), "landed": F.lit(None), "is_new": F.lit(False)})
+    steps = per_file.join(landed, SOURCE_FILE, "left").withColumn("is_new", F.lit(True)).unionByName(earlier)
+    in_order = Window.partitionBy(REPORT_DAY).orderBy("is_new", F.col("landed").asc_nulls_last(), SOURCE_FILE)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    combine = {"VL_MAX_DIST": F.max, "VL_MIN_DIST": F.min}
+    return (
+        steps.select(
+            REPORT_DAY,
+            SOURCE_FILE,
+            "is_new",
+            F.row_number().over(in_order).alias("step"),
+            *[combine.get(c, F.sum)(c).over(so_far).alias(c) for c in TOTALS],
+        )
+        .where("is_new")
+        .withColumn("VL_AVG_DIST", F.try_divide("distance_sum", "distances"))
+        .drop("is_new")
+    )
+
+
 def start_report_stream(
     spark: SparkSession,
     landing_path: str,
+    files: DataFrame,
     report_path: str,
+    updates_path: str,
     checkpoint_path: str,
     window,
-    max_files_per_update: int | None = None,
 ) -> StreamingQuery:
-    """Keep the stored daily report current as trip files land, ``max_files_per_update`` at a time.
+    """Keep the stored daily report current as trip files land, with its state after every file.
 
-    A streaming aggregation keeps one state row per report day (no watermark, so a row
-    arriving late for an old day still updates it); each micro-batch emits the days it
-    changed and the sink rewrites exactly those days of the stored report.
+    Each landed file updates the days it holds trips of, however late. ``updates_path`` gets
+    those updates, a row for each file and day, many files in one pass; the last one of each day
+    goes to ``report_path``. ``files`` lists the files with their ``landed_at``. A pass that is
+    repeated after a stop replaces its own updates, so no file counts twice.
     """
-    trips = trip_stream(spark, landing_path, max_files_per_update)
-    return _report_query(trips, window, report_path, checkpoint_path)
+    window = DateWindow.of(window)
+
+    def update(batch: DataFrame, delivery: int) -> None:
+        per_file = batch.groupBy(F.col("DATA_INICIO").alias(REPORT_DAY), SOURCE_FILE).agg(
+            *report_measures(),
+            F.coalesce(F.sum(F.col("DISTANCIA").cast("double")), F.lit(0.0)).alias("distance_sum"),
+            F.count("DISTANCIA").alias("distances"),
+        )
+        updates = read_layer(batch.sparkSession, updates_path, REPORT_UPDATE)
+        before = _last_updates(updates.where(F.col("delivery") < delivery)).select(REPORT_DAY, *TOTALS)
+        after = report_after_each_file(per_file.drop("VL_AVG_DIST"), before, files).withColumn("delivery", F.lit(delivery))
+        write = after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        write.partitionBy("delivery").parquet(updates_path)
+        written = read_layer(batch.sparkSession, updates_path, REPORT_UPDATE).where(F.col("delivery") == delivery)
+        _rewrite_days(report_path)(_last_updates(written).select(REPORT_DAY, *REPORT_MEASURES), delivery)
+
+    return (
+        silver_rows(trip_stream(spark, landing_path), window, keep=(SOURCE_FILE,))
+        .writeStream.foreachBatch(update)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def _last_updates(updates: DataFrame) -> DataFrame:
+    """The latest update of each day."""
+    values = F.struct(*[c for c in updates.columns if c != REPORT_DAY])
+    return updates.groupBy(REPORT_DAY).agg(F.max_by(values, F.struct("delivery", "step")).alias("last")).select(REPORT_DAY, "last.*")
 
 
 def with_lateness(rows: DataFrame, files: DataFrame, limit_days: int) -> DataFrame:
