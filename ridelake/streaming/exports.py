@@ -90,15 +90,16 @@ def start_deduplicated_report_stream(
 
     def update(changed: DataFrame, delivery: int) -> None:
         changes = trip_changes(changed, window).withColumn("delivery", F.lit(delivery))
-        write = changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The changes of a day meet in one task, so that a delivery adds one file to each day.
+        write = changes.repartition(REPORT_DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         write.partitionBy(REPORT_DAY, "delivery").parquet(changes_path)
-        everything = read_layer(changed.sparkSession, changes_path, T.StructType([*CHANGE, T.StructField("delivery", T.LongType())]))
+        everything = read_layer(spark, changes_path, T.StructType([*CHANGE, T.StructField("delivery", T.LongType())]))
         # At most the days of the window.
         touched = [r[0] for r in everything.where(F.col("delivery") == delivery).select(REPORT_DAY).distinct().collect()]
         report = report_of_changes(everything.where(F.col(REPORT_DAY).isin(touched))).persist()
         report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(REPORT_DAY).parquet(report_path)
         left = {r[0] for r in report.select(format_day(REPORT_DAY)).collect()}
-        empty_days(changed.sparkSession, report_path, GOLD_SCHEMA, REPORT_DAY, {str(d) for d in touched} - left)
+        empty_days(spark, report_path, GOLD_SCHEMA, REPORT_DAY, {str(d) for d in touched} - left)
         report.unpersist()
 
     return (

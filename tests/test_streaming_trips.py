@@ -7,6 +7,7 @@ from collections import Counter
 
 from ridelake.plans.pipeline import trips_by_day
 from ridelake.schema import TRIP_COLUMNS, YEAR_2016, DateWindow
+from ridelake.streaming.exports import EXPORT_LINE, start_deduplicated_report_stream
 from ridelake.streaming.trips import start_bronze_stream, start_report_stream
 
 # Trips, files and exports are made up for these tests.
@@ -55,6 +56,15 @@ def test_a_run_of_the_bronze_stream_adds_one_file_to_a_day(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "bronze")).count() == 60
 
 
+def test_a_delivery_of_exports_adds_one_file_of_changes_to_a_day(spark, tmp_path):
+    rows = [(i, _dt.datetime(2016, 4, 1), *_trip(f"03-{1 + i % 2:02d}-2016", str(i))[:-1]) for i in range(60)]
+    spark.createDataFrame(rows, EXPORT_LINE).write.parquet(str(tmp_path / "exports"))
+    paths = [str(tmp_path / x) for x in ("exports", "gold", "changes", "checkpoint")]
+    start_deduplicated_report_stream(spark, *paths, YEAR_2016).awaitTermination()
+    assert len(list((tmp_path / "changes").rglob("part-*.parquet"))) == 2
+    assert {r["QT_CORR"] for r in spark.read.parquet(paths[1]).collect()} == {30}
+
+
 def test_repeated_runs_read_trips_that_are_stored_by_day(spark):
     raw = spark.createDataFrame([_trip("03-02-2016", "5"), _trip("04-02-2016", "6"), _trip("02-30-2016", "7")], RAW)
     march = DateWindow(_dt.date(2016, 3, 1), _dt.date(2016, 3, 31))
