@@ -9,8 +9,8 @@ import io
 from pyspark.sql import functions as F
 
 from ridelake.operators.layers import ingest
-from ridelake.plans.pipeline import LayerPaths, run_pipeline, stored_report
-from ridelake.schema import DateWindow
+from ridelake.plans.pipeline import LayerPaths, run_layer, run_pipeline, stored_report
+from ridelake.schema import RAW_SCHEMA, YEAR_2016, DateWindow
 from ridelake.sources.layers import read_layer, replace_days, workspace, write_layer
 
 D = dt.date
@@ -86,3 +86,21 @@ def test_window_is_a_partition_filter(spark):
     with contextlib.redirect_stdout(out):
         stored.where(F.col("DATA_INICIO") >= F.lit(D(2016, 1, 2))).explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(DATA_INICIO" in out.getvalue()
+
+
+def test_silver_is_written_from_stored_bronze_without_a_shuffle(spark, tmp_path):
+    # Trips made up for this test.
+    days = [f"03-{1 + i % 5:02d}-2016 08" for i in range(50)]
+    raw = spark.createDataFrame([(d, d, "Negocio", "A", "B", "5", None) for d in days], RAW_SCHEMA)
+    paths = LayerPaths.under(str(tmp_path))
+    assert run_layer(spark, "bronze", raw, paths, YEAR_2016) == 50
+    context = spark.sparkContext
+    context.setJobGroup("silver from bronze", "")
+    try:
+        assert run_layer(spark, "silver", raw, paths, YEAR_2016) == 50
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("silver from bronze")]
+    assert [len(j.stageIds) for j in jobs] == [1]
+    assert read_layer(spark, paths.silver, "silver").groupBy("DATA_INICIO").count().where("count = 10").count() == 5
