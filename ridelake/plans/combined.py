@@ -49,7 +49,7 @@ def store_all_sources(log: DataFrame, csv_lines: DataFrame, exports: DataFrame,
     bronze = reduce(DataFrame.unionByName, (rows.withColumn(SOURCE, F.lit(name)) for name, rows in sources.items()))
     write_layer(bronze, paths.bronze, LAYER_DAY["bronze"])
     silver = clean(read_layer(spark, paths.bronze, _with_source("bronze"), window), window, keep=[SOURCE])
-    write_layer(silver, paths.silver, LAYER_DAY["silver"])
+    write_layer(silver, paths.silver, LAYER_DAY["silver"], by_day=True)
     shares = [F.count_if(F.col(SOURCE) == name).alias(column) for name, column in SHARES.items()]
     report = daily_report(read_layer(spark, paths.silver, _with_source("silver"), window), window, further=shares)
     write_layer(report, paths.gold, LAYER_DAY["gold"])
