@@ -34,7 +34,7 @@ SPACE = "▁"
 #: How far a character without a piece lies under the lowest score.
 UNKNOWN_PENALTY = 10.0
 #: Words a task remembers before it forgets those it has not met again.
-REMEMBERED = 100_000
+REMEMBERED = 25_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
