@@ -72,9 +72,11 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
     ``reuniao``. The purpose itself is never a feature.
     """
     declared = features.where(F.col("raw_purpose").isNotNull())
-    # Purposes repeat, so each one is folded once.
-    meetings = declared.select("raw_purpose").distinct().select("raw_purpose", (fold_label("raw_purpose") == F.lit("reuniao")).cast("int").alias("label"))
-    labelled = declared.join(meetings, "raw_purpose").select(
+    # Purposes repeat, so each one is folded once. The few spellings of one word go to every task: no trip is moved for its label.
+    checkpoint_dir_ready(features.sparkSession)
+    spellings = declared.select("raw_purpose").distinct().where(fold_label("raw_purpose") == F.lit("reuniao"))
+    meetings = F.broadcast(spellings.select("raw_purpose", F.lit(1).alias("meeting")).checkpoint())
+    labelled = declared.join(meetings, "raw_purpose", "left").select(
         "DATA_INICIO",
         "start_day",
         "CATEGORIA",
@@ -83,7 +85,7 @@ def predict_meeting(features: DataFrame, split_day: _dt.date) -> DataFrame:
         "DISTANCIA",
         F.coalesce(F.col("start_hour"), F.lit(24)).alias("start_hour"),
         "weekday",
-        "label",
+        F.coalesce("meeting", F.lit(0)).alias("label"),
         _hashed("CATEGORIA").alias("f_cat"),
         _hashed("LOCAL_INICIO").alias("f_origin"),
         _hashed("LOCAL_FIM").alias("f_dest"),
