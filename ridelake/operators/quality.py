@@ -9,6 +9,22 @@ from ridelake.functions.columns import fold_label, in_window, trip_day, whole_di
 from ridelake.schema import REPORT_DAY, SOURCE_FILE, TRIP_COLUMNS, DateWindow
 
 BLANK_PATTERN = r"^\s*$"
+#: Rows, about, that a task looks through for copies.
+ROWS_A_TASK = 200_000
+#: Most tasks that rows are dealt out to: up to this many, Spark writes them to their files without sorting them in memory.
+MOST_TASKS = 200
+
+
+def row_copies(rows: DataFrame, name: str, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
+    """Each different row once, with its number of copies as ``name`` (NULL equal to NULL).
+
+    Equal rows meet in one task, and the number of tasks follows the number of rows. Counting
+    before rows are sent out would save little, as most rows have no copy, and would hold all
+    rows of a piece of a file in memory.
+    """
+    columns = rows.columns
+    tasks = min(rows.count() // rows_a_task + 1, MOST_TASKS)
+    return rows.repartition(tasks, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
 
 
 def quarantine_reason(window) -> "F.Column":
@@ -114,8 +130,7 @@ def label_spellings(raw: DataFrame, columns=("CATEGORIA", "PROPOSITO")) -> DataF
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Rows that occur more than once, identical in every column (NULL equal to NULL)."""
-    cols = raw.columns
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
+    return row_copies(raw, "n_copies").where(F.col("n_copies") > 1)
 
 
 def late_arrivals(raw: DataFrame, files: DataFrame, allowed_lag_days: int = 2) -> DataFrame:

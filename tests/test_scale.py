@@ -24,6 +24,18 @@ def trips(spark, rows):
     return spark.createDataFrame([tuple(line.get(c) for c in [*TRIP_COLUMNS, SOURCE_FILE]) for line in lines], schema)
 
 
+def test_copies_are_counted_where_equal_rows_meet(spark):
+    rows = [(f"01-{1 + i % 28:02}-2016 10:00", None if i % 3 else "Visita", f"f{i % 2}") for i in range(200)]
+    raw = trips(spark, rows)
+    found = duplicate_rows(raw)
+    assert {(r.DATA_INICIO, r.PROPOSITO, r.src_file): r.n_copies for r in found.collect()} == {k: n for k, n in Counter(rows).items() if n > 1}
+    files = spark.createDataFrame([("f0",), ("f1",)], "src_file string").withColumn("landed_at", F.lit("2016-02-01").cast("timestamp_ntz"))
+    repeated = {r.src_file: (r.n_rows, r.n_repeated) for r in file_profile(raw, files).collect()}
+    assert repeated == {f: (100, 100 - len({r for r in rows if r[2] == f})) for f in ("f0", "f1")}
+    # No task counts rows before they are dealt out, which would hold a whole piece of a file in memory.
+    assert "Aggregate" not in plan_of(duplicate_rows(raw)).split("Exchange", 1)[1]
+
+
 def test_no_trip_is_moved_for_its_label(spark):
     purposes = ["Reunião", " REUNIAO", "Visita", None]
     raw = trips(spark, [(f"{month}-{1 + i % 28}-2016 {i % 24}:00", purposes[i % 4], "f") for month in (3, 12) for i in range(56)])
