@@ -88,8 +88,7 @@ def file_profile(raw: DataFrame, files: DataFrame) -> DataFrame:
     Identical rows are first collapsed with their copy count (one shuffle on all columns),
     then summed per file, so repeated lines are counted without comparing rows pairwise.
     """
-    all_cols = [*TRIP_COLUMNS, SOURCE_FILE]
-    copies = raw.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
+    copies = row_copies(raw.select(*TRIP_COLUMNS, SOURCE_FILE), "copies")
     start = trip_day("DATA_INICIO")
     per_file = copies.groupBy(SOURCE_FILE).agg(
         F.sum("copies").alias("n_rows"),
