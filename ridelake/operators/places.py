@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.columns import parsed_in_window, trip_day, trip_hour
+from ridelake.functions.columns import parsed_in_window, trip_day
 from ridelake.schema import REPORT_DAY
 
 MINUTES_A_DAY = 24 * 60
-# The minute right after a trip time's hour.
-_MINUTE = r"^\s*\d{1,2}-\d{1,2}-\d{4} +\d{1,2}:([0-5]\d)(?:\D|$)"
+# A trip time with its minute: the same text that `TRIP_TIME_PATTERN` takes, the minute right after the hour.
+# Anything else matches the last part, which leaves the groups empty.
+_TIME = r"^\s*(\d{1,2})-(\d{1,2})-((?!0000)\d{4}) +([01]?\d|2[0-3]):([0-5]\d)(?:\D[\s\S]*)?$|^[\s\S]*$"
 
 
 def trip_minute(text: str) -> Column:
-    """Minutes from 1970 to a trip time, as written; NULL without a trip day or a minute."""
-    minute = F.regexp_extract(text, _MINUTE, 1).try_cast("int")
-    return F.unix_date(trip_day(text)).cast("long") * MINUTES_A_DAY + trip_hour(text) * 60 + minute
+    """Minutes from 1970 to a trip time, as written; NULL without a trip day or a minute.
+
+    The text is searched once and read as one moment, as this runs twice for every trip.
+    """
+    moment = F.regexp_replace(text, _TIME, "$3-$1-$2 $4:$5").try_cast("timestamp_ntz")
+    return F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
 
 
 def duration_stats(raw: DataFrame, window) -> DataFrame:

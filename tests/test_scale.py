@@ -36,6 +36,27 @@ def test_copies_are_counted_where_equal_rows_meet(spark):
     assert "Aggregate" not in plan_of(duplicate_rows(raw)).split("Exchange", 1)[1]
 
 
+def test_a_trip_time_is_searched_once(spark):
+    texts = {
+        "1-2-2016 3:04": 4,
+        " 01-02-2016  03:04:59": 4,
+        "01-02-2016 03:04\n": 4,
+        "01-02-2016 03:045": None,
+        "01-02-2016 03:60": None,
+        "01-02-2016 24:04": None,
+        "02-30-2016 03:04": None,
+        "01-02-0000 03:04": None,
+        "2016-01-02 03:04": None,
+        "01-02-2016 03": None,
+        "": None,
+        None: None,
+    }
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", trip_minute("t").alias("minute"))
+    start = (_dt.date(2016, 1, 2) - _dt.date(1970, 1, 1)).days * 1440 + 180
+    assert {r.t: r.minute for r in found.collect()} == {t: None if m is None else start + m for t, m in texts.items()}
+    assert plan_of(found).count("regexp") == 1
+
+
 def test_no_trip_is_moved_for_its_label(spark):
     purposes = ["Reunião", " REUNIAO", "Visita", None]
     raw = trips(spark, [(f"{month}-{1 + i % 28}-2016 {i % 24}:00", purposes[i % 4], "f") for month in (3, 12) for i in range(56)])
