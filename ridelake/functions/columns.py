@@ -21,6 +21,8 @@ from ridelake.schema import DateWindow, UNKNOWN_PURPOSE
 # a four-digit year, one or more spaces, then an hour 0-23 of one or two digits that is not
 # followed by another digit. Whatever follows the hour (minutes, seconds) is ignored.
 TRIP_TIME_PATTERN = r"^\s*(\d{1,2}-\d{1,2}-\d{4}) +([01]?\d|2[0-3])(?:\D|$)"
+# The same text with month, day and year apart. Anything else matches the last part, which leaves them empty.
+_DAY = r"^\s*(\d{1,2})-(\d{1,2})-((?!0000)\d{4}) +(?:[01]?\d|2[0-3])(?:\D[\s\S]*)?$|^[\s\S]*$"
 # A whole distance: optional sign and digits, optionally a '.' and a fraction that is dropped.
 WHOLE_PATTERN = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
 # A pure fraction such as '.5' or '-.5', whose whole part is 0.
@@ -38,9 +40,10 @@ def _col(c: Column | str) -> Column:
 def trip_day(text: Column | str) -> Column:
     """Calendar day of a trip time written as ``MM-dd-yyyy HH...``; NULL when it does not parse.
 
-    A date that does not exist (``02-30-2016``, month 13) and an hour of 24 give NULL.
+    A date that does not exist (``02-30-2016``, month 13) and an hour of 24 give NULL. The text is
+    put in ISO order and cast, which costs less than a date parser with a pattern.
     """
-    return F.try_to_date(F.regexp_extract(_col(text), TRIP_TIME_PATTERN, 1), "M-d-yyyy")
+    return F.regexp_replace(_col(text), _DAY, "$3-$1-$2").try_cast("date")
 
 
 def trip_hour(text: Column | str) -> Column:

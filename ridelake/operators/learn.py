@@ -16,7 +16,7 @@ import warnings
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.columns import (
@@ -28,7 +28,7 @@ from ridelake.functions.columns import (
     trip_hour,
     whole_distance,
 )
-from ridelake.schema import REPORT_DAY, DateWindow
+from ridelake.schema import BRONZE_ORDER, REPORT_DAY, DateWindow
 from ridelake.sources.layers import checkpoint_dir_ready
 
 #: Steps after which the fit of the meeting model gives up and says so.
@@ -42,13 +42,15 @@ def trip_features(raw: DataFrame, window) -> DataFrame:
     ``weekday`` (1 = Monday) and ``raw_purpose``.
     """
     window = DateWindow.of(window)
-    day = trip_day("DATA_INICIO")
-    return raw.where(parsed_in_window(day, window)).select(
+    day = F.col("start_day")
+    # Inlined, these are read once for each trip; as plain columns, each filter on them would read them again.
+    read = F.inline(F.array(F.struct(trip_day("DATA_INICIO").alias("start_day"), whole_distance("DISTANCIA").alias("whole"))))
+    return raw.select(*BRONZE_ORDER, read).where(parsed_in_window(day, window)).select(
         format_day(day).alias("DATA_INICIO"),
-        day.alias("start_day"),
+        "start_day",
         trip_hour("DATA_INICIO").alias("start_hour"),
         (F.weekday(day) + F.lit(1)).alias("weekday"),
-        whole_distance("DISTANCIA").alias("DISTANCIA"),
+        F.col("whole").alias("DISTANCIA"),
         purpose_or_unknown("PROPOSITO").alias("PROPOSITO"),
         F.col("PROPOSITO").alias("raw_purpose"),
         "CATEGORIA",
@@ -133,17 +135,26 @@ def impute_distance(features: DataFrame, split_day: _dt.date, low: int = 1, high
     """Predict distance for known-distance trips from ``split_day`` on, learned from earlier ones.
 
     The model is a table of median distances per route, origin and destination computed on
-    the training trips (mergeable quantile summaries, one row per key), joined to the test
-    trips; the overall median fills keys never seen in training.
+    the training trips, joined to the test trips; the overall median fills keys never seen in
+    training. Equal distances of a route are counted first, so the medians are exact (of two
+    middle distances, the lower) and cost no more than the routes' different distances.
     """
     known = features.where(F.col("DISTANCIA").between(low, high))
     split = F.lit(split_day)
     train = known.where(F.col("start_day") < split)
     test = known.where(F.col("start_day") >= split)
-    median = F.percentile_approx("DISTANCIA", 0.5, 1000).cast("double")
+    route = [F.col("LOCAL_INICIO"), F.col("LOCAL_FIM")]
+    distance = F.col("DISTANCIA")
+    counted = train.groupBy(*route, distance).agg(F.count(F.lit(1)).alias("n"))
     # One aggregation gives all four tables; the level says which places are set aside.
+    sets = [[*route, distance], [route[0], distance], [route[1], distance], [distance]]
+    level = F.grouping("LOCAL_INICIO") * 2 + F.grouping("LOCAL_FIM")
+    per_level = counted.groupingSets(sets, *route, distance).agg(F.sum("n").alias("n"), level.alias("level"))
+    of_key = Window.partitionBy("level", *route)
+    up_to = F.sum("n").over(of_key.orderBy("DISTANCIA"))
+    halves = per_level.select("level", *route, distance, (2 * up_to >= F.sum("n").over(of_key)).alias("upper"))
     checkpoint_dir_ready(features.sparkSession)
-    medians = train.cube("LOCAL_INICIO", "LOCAL_FIM").agg(median.alias("median"), F.grouping_id().alias("level")).checkpoint()
+    medians = halves.where("upper").groupBy("level", *route).agg(F.min("DISTANCIA").cast("double").alias("median")).checkpoint()
     by_route = medians.where("level = 0").select("LOCAL_INICIO", "LOCAL_FIM", F.col("median").alias("route_median"))
     by_origin = medians.where("level = 1").select("LOCAL_INICIO", F.col("median").alias("origin_median"))
     by_dest = medians.where("level = 2").select("LOCAL_FIM", F.col("median").alias("dest_median"))

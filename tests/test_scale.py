@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ridelake.operators.learn import predict_meeting, trip_features
+from ridelake.operators.learn import impute_distance, predict_meeting, trip_features
 from ridelake.operators.places import trip_minute
 from ridelake.operators.quality import duplicate_rows, file_profile
 from ridelake.schema import SOURCE_FILE, TRIP_COLUMNS, DateWindow
@@ -68,3 +68,29 @@ def test_no_trip_is_moved_for_its_label(spark):
         assert "hashpartitioning" not in plan_of(scored)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
+def searches_of_start(df) -> int:
+    """How often the executed plan searches the text of a trip's start."""
+    return plan_of(df).count("regexp_replace(DATA_INICIO") + plan_of(df).count("regexp_extract(DATA_INICIO")
+
+
+def test_a_start_is_read_once_for_filter_and_result(spark):
+    year = DateWindow(_dt.date(2016, 1, 1), _dt.date(2016, 12, 31))
+    raw = trips(spark, [(t, "Visita", "f") for t in ("1-2-2016 3:00", "12-31-2016 23:10", "12-31-2015 23:10", "02-30-2016 03:00", None)])
+    assert searches_of_start(trip_features(raw, year).select("start_day", "DISTANCIA").where("DISTANCIA > 0")) == 1
+
+
+def test_a_busy_route_has_its_exact_median(spark):
+    # 60,000 made-up trips of one route; the lower of the two middle distances is 500.
+    days = F.when(F.col("id") < 60_000, F.lit(_dt.date(2016, 3, 1))).otherwise(F.lit(_dt.date(2016, 12, 2)))
+    known = spark.range(60_001).select(
+        F.lit("d").alias("DATA_INICIO"),
+        days.alias("start_day"),
+        F.lit("a").alias("LOCAL_INICIO"),
+        F.when(F.col("id") < 60_000, F.lit("b")).otherwise(F.lit("c")).alias("LOCAL_FIM"),
+        (F.col("id") % 1000 + 1).alias("DISTANCIA"),
+    )
+    predicted = impute_distance(known, _dt.date(2016, 12, 1))
+    assert [r.predicted for r in predicted.collect()] == [500.0]
+    assert "percentile_approx" not in plan_of(predicted)
