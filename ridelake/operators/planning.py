@@ -168,9 +168,12 @@ def trip_chains(raw: DataFrame, window, wait: int = 30) -> DataFrame:
     NULL and empty places are left out.
     """
     begin, end = F.col("begin"), F.col("end")
-    timed = raw.where(parsed_in_window(trip_day("DATA_INICIO"), window)).select(
-        "LOCAL_INICIO", "LOCAL_FIM", trip_minute("DATA_INICIO").alias("begin"), trip_minute("DATA_FIM").alias("end")
-    ).where((end > begin) & (end - begin < MINUTES_A_DAY))
+    # Inlined, both times are read once for each trip; as plain columns, each use would read them again.
+    times = F.struct(trip_minute("DATA_INICIO").alias("begin"), trip_minute("DATA_FIM").alias("end"))
+    day = F.date_from_unix_date(F.floor(begin / MINUTES_A_DAY).cast("int"))
+    timed = raw.select("LOCAL_INICIO", "LOCAL_FIM", F.inline(F.array(times))).where(
+        parsed_in_window(day, window) & (end > begin) & (end - begin < MINUTES_A_DAY)
+    )
 
     def event(place: str, minute: Column, arrives: int) -> Column:
         return F.struct(F.col(place).alias("place"), minute.alias("minute"), F.lit(arrives).alias("arrives"))
