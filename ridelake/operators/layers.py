@@ -103,8 +103,12 @@ def clean(trips: DataFrame, window, keep=()) -> DataFrame:
     """
     window = DateWindow.of(window)
     trips = trips.select(*BRONZE_ORDER, *keep) if keep else select_trip_columns(trips, BRONZE_ORDER)
-    day = start_day_of(trips)
-    return trips.where(starts_in(trips, window)).select(
+    day, admitted = start_day_of(trips), starts_in(trips, window)
+    if isinstance(trips.schema[START_COLUMN].dataType, T.StringType):
+        # Inlined, the day is parsed once for each trip; as a plain column, the filter would parse it again.
+        trips = trips.select("*", F.inline(F.array(F.struct(day.alias("_start_day")))))
+        day, admitted = F.col("_start_day"), parsed_in_window(F.col("_start_day"), window)
+    return trips.where(admitted).select(
         format_day(day).alias("DATA_INICIO"),
         format_day(trip_day("DATA_FIM")).alias("DATA_FIM"),
         whole_distance("DISTANCIA").alias("DISTANCIA"),

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ridelake.operators.layers import clean
 from ridelake.operators.learn import impute_distance, predict_meeting, trip_features
 from ridelake.operators.places import trip_minute
 from ridelake.operators.planning import trip_chains
@@ -79,6 +80,9 @@ def searches_of_start(df) -> int:
 def test_a_start_is_read_once_for_filter_and_result(spark):
     year = DateWindow(_dt.date(2016, 1, 1), _dt.date(2016, 12, 31))
     raw = trips(spark, [(t, "Visita", "f") for t in ("1-2-2016 3:00", "12-31-2016 23:10", "12-31-2015 23:10", "02-30-2016 03:00", None)])
+    silver = clean(raw, year)
+    assert sorted(r.DATA_INICIO for r in silver.collect()) == ["2016-01-02", "2016-12-31"]
+    assert searches_of_start(silver) == 1
     assert searches_of_start(trip_features(raw, year).select("start_day", "DISTANCIA").where("DISTANCIA > 0")) == 1
     assert searches_of_start(trip_chains(raw, year)) == 1
 
