@@ -203,9 +203,13 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     hold it, and texts that share nothing but a common passage never meet. No pair that
     reaches the threshold is lost.
     """
-    # A shingle of one set alone is shared with nobody: such shingles come first and need no row.
+    # A shingle of one component alone is shared by no pair that is looked for: such shingles come first and need no row.
     holders = stored(
-        sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"),
+        sets.select("label", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high")
+        .select("shingle", "holders"),
         "holders",
     )
     # Each set is dealt out once, whole; its shingles are then put in order where they are.

@@ -115,6 +115,22 @@ def test_texts_that_share_only_a_passage_never_meet(spark):
     assert near_duplicates.pairs_by_rare_shingles(sets, 75).isEmpty()
 
 
+def test_shingles_of_one_component_get_no_rows(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, name, store=near_duplicates.stored):
+        kept = store(df, name)
+        rows[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    # 200 near copies that are linked already, and one other text that shares three shingles with them.
+    sets = [(i, 0, [*range(50), 1000 + i]) for i in range(200)] + [(900, 900, [0, 1, 2, *range(5000, 5040)])]
+    found = near_duplicates.pairs_by_rare_shingles(spark.createDataFrame(sets, "class_id long, label long, shingles array<long>"), 75)
+    assert found.isEmpty()
+    assert rows == {"holders": 3, "rare-shingles": 0}
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     fewest = near_duplicates.least_agreements(0.75)
     draw = np.random.default_rng(5)
