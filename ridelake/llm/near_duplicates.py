@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import documents, matching, stored
@@ -40,6 +40,8 @@ MISS = 1e-6
 STEP = 32
 #: Most members of a bucket, and most shingles that they hold together, that meet in one task.
 CROWD, CROWD_SHINGLES = 400, 4_000_000
+#: Most shingles, the most frequent ones, that are looked up in each set where it is.
+FREQUENT = 1000
 
 _drawn = np.random.default_rng(20)
 _SALT = _drawn.integers(0, 2**63, (HASHES, 1), dtype=np.uint64)
@@ -194,6 +196,23 @@ def _links_in_small_buckets(labelled: DataFrame, classes: DataFrame, sets: DataF
     return met.groupBy("band").applyInArrow(compare, "a long, b long").distinct()
 
 
+def most_frequent(holders: DataFrame, most: int = FREQUENT) -> Column:
+    """The shingles that most sets hold, at most ``most``, as one array with the most frequent last."""
+    top = holders.orderBy(F.desc("holders"), F.desc("shingle")).limit(most).collect()
+    return F.lit([r["shingle"] for r in reversed(top)]).cast("array<bigint>")
+
+
+def rarer_shingles(sets: DataFrame, frequent: Column) -> DataFrame:
+    """A row for each shingle of each set, without the frequent ones: a passage that all texts repeat makes no rows."""
+    return sets.select("class_id", F.explode(F.array_except("shingles", frequent)).alias("shingle"))
+
+
+def _first_places(percent: int) -> Column:
+    """The places of ``ordered`` from which on enough shingles are left to reach the threshold."""
+    least = F.ceil(F.col("size") * percent / 100).cast("int")
+    return F.slice("ordered", F.lit(1), F.greatest(F.col("shared") - least + 1, F.lit(0)))
+
+
 def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of different components that may reach the threshold, found by their rarest shingles.
 
@@ -212,21 +231,22 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         .select("shingle", "holders"),
         "holders",
     )
+    frequent = most_frequent(holders)
     # Each set is dealt out once, whole; its shingles are then put in order where they are.
-    held = sets.repartition("class_id").select(
-        "class_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    order = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
+    dealt = sets.repartition("class_id").select("class_id", "label", "shingles", F.size("shingles").alias("size"))
+    order = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    rarer = matching(rarer_shingles(dealt, frequent), holders, ["shingle"], "inner").groupBy("class_id").agg(order.alias("rarer"))
+    # The result has the order of the first array.
+    last = F.array_intersect(frequent, "shingles")
+    ordered = F.when(F.col("rarer").isNull(), last).otherwise(F.concat("rarer", last))
     # At most this many shingles are shared by a pair whose first shared one stands here.
     rest = F.col("shared") - F.col("place")
     places = stored(
-        matching(held, holders, ["shingle"], "inner")
-        .groupBy("class_id", "label", "size")
-        .agg(order.alias("ordered"))
+        dealt.join(rarer, "class_id", "left")
+        .select("class_id", "label", "size", ordered.alias("ordered"))
         .withColumn("shared", F.size("ordered"))
-        .select("class_id", "label", "size", "shared", F.posexplode("ordered").alias("place", "at"))
-        .where(100 * rest >= percent * F.col("size"))
-        .select("class_id", "label", "size", rest.alias("rest"), F.col("at.shingle").alias("shingle")),
+        .select("class_id", "label", "size", "shared", F.posexplode(_first_places(percent)).alias("place", "shingle"))
+        .select("class_id", "label", "size", rest.alias("rest"), "shingle"),
         "rare-shingles",
     )
     # Members of a shingle's largest component meet only the others, never each other.

@@ -131,6 +131,25 @@ def test_shingles_of_one_component_get_no_rows(spark, monkeypatch):
     assert rows == {"holders": 3, "rare-shingles": 0}
 
 
+def test_a_passage_that_all_sets_repeat_makes_no_rows(spark):
+    # 50 components share a passage of 40 shingles; each pair of neighbours shares one more.
+    rows = [(i, i, [*range(40), 1000 + i // 2]) for i in range(50)]
+    sets = spark.createDataFrame(rows, "class_id long, label long, shingles array<long>")
+    holders = spark.createDataFrame([(s, 50) for s in range(40)] + [(1000 + s, 2) for s in range(25)], "shingle long, holders long")
+    frequent = near_duplicates.most_frequent(holders, 40)
+    assert near_duplicates.rarer_shingles(sets, frequent).count() == 50
+    assert sets.select(frequent.alias("f")).first()["f"] == list(range(40))
+
+
+@pytest.mark.parametrize("most", [0, 7, 1000])
+def test_frequent_shingles_lose_no_pair(spark, monkeypatch, most):
+    counted = near_duplicates.most_frequent
+    monkeypatch.setattr(near_duplicates, "most_frequent", lambda holders: counted(holders, most))
+    rows = [(i, i, [*range(30), *range(100 * (i // 2), 100 * (i // 2) + 8), 9000 + i]) for i in range(1, 21)]
+    found = near_duplicates.pairs_by_rare_shingles(spark.createDataFrame(rows, "class_id long, label long, shingles array<long>"), 90)
+    assert {tuple(r) for r in found.collect()} == {(i, i + 1) for i in range(2, 20, 2)}
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     fewest = near_duplicates.least_agreements(0.75)
     draw = np.random.default_rng(5)
