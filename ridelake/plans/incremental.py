@@ -113,14 +113,15 @@ def ingest_files_incrementally(
     batches = [r["batch"] for r in pending.select("batch").distinct().orderBy("batch").collect()][:max_batches]
     if not batches:
         return 0
-    # The log is read once for all batches of this call.
+    # The log is read once for all batches of this call. Undated trips are left out later: a condition here would
+    # be checked before the join, and so read the day of every trip of the log.
     trips = raw.join(pending.where(F.col("batch").isin(batches)).select(SOURCE_FILE, "batch"), SOURCE_FILE)
     trips = trips.select(start_day_of(raw).alias("DATA_INICIO"), *BRONZE_ORDER[1:], SOURCE_FILE, "batch")
     waiting = f"{workspace(spark, 'pending-trips')}"
-    trips.where("DATA_INICIO is not null").hint("rebalance", "batch").write.partitionBy("batch").parquet(waiting)
+    trips.write.partitionBy("batch").parquet(waiting)
     schema = T.StructType([*BRONZE_WITH_SOURCE.fields, T.StructField("batch", T.LongType(), True)])
     for batch in batches:
-        rows = spark.read.schema(schema).parquet(waiting).where(F.col("batch") == batch)
+        rows = spark.read.schema(schema).parquet(waiting).where((F.col("batch") == batch) & F.col("DATA_INICIO").isNotNull())
         (
             rows.hint("rebalance", "DATA_INICIO")
             .write.mode("overwrite")
@@ -132,25 +133,45 @@ def ingest_files_incrementally(
     return len(batches)
 
 
+def files_of(layer: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """A row for each file of a stored layer, kept as a small table: ``day, file, n`` and the sums of its rows' hashes.
+
+    The first of ``columns`` is the day.
+    """
+    low = F.lit(0xFFFFFFFF)
+    hashed = layer.select(
+        F.col(columns[0]).alias("day"), F.col("_metadata.file_path").alias("file"), F.xxhash64(*columns).alias("hash")
+    )
+    path = workspace(layer.sparkSession, name)
+    # The halves of the hashes add up as whole numbers, which is faster than one sum of 20 digits.
+    halves = F.sum(F.shiftright("hash", 32)).alias("high"), F.sum(F.col("hash").bitwiseAND(low)).alias("low")
+    hashed.groupBy("day", "file").agg(F.count(F.lit(1)).alias("n"), *halves).write.parquet(path)
+    return layer.sparkSession.read.schema("day date, file string, n long, high long, low long").parquet(path)
+
+
 def compact_layer(spark: SparkSession, source: str, target: str, schema: T.StructType, rows_a_file: int = 1_000_000) -> DataFrame:
     """Write the stored layer ``source`` to ``target`` with as few files a day as possible.
 
     The copy is partitioned as ingest writes it, with all rows in batch 0, so ingest goes on there with
-    the same record. No file gets more than ``rows_a_file`` rows. A row's place in its file and the number of rows
-    in the day's earlier files number the rows of a day, so a large day is cut into full files by
+    the same record. No file gets more than ``rows_a_file`` rows. In a day with more rows, a row's place in its
+    file and the number of rows in the day's earlier files number the rows, so the day is cut into full files by
     many tasks. ``source`` stays as it is: readers move to ``target`` once this returns, and a stop
     midway costs only the unfinished copy, which the next call replaces. Raises if the copy does
     not hold exactly the rows of ``source``. Returns ``DATA_INICIO, n_rows, n_files`` of the copy.
     """
     day = schema.fieldNames()[0]
     stored = spark.read.schema(schema).parquet(source)
+    files = files_of(stored, schema.fieldNames(), "files-to-compact")
+    large = files.select(
+        "file",
+        F.expr("sum(n) over (partition by day order by file) - n").alias("before"),
+        F.expr("sum(n) over (partition by day)").alias("of_day"),
+    ).where(F.col("of_day") > rows_a_file)
     placed = stored.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    files = placed.groupBy(F.col(day).alias("file_day"), "file").agg(F.count(F.lit(1)).alias("n"))
-    before = F.expr("sum(n) over (partition by file_day order by file) - n").alias("before")
-    numbered = placed.join(files.select("file", before), "file")
-    part = F.floor((F.col("before") + F.col("row")) / rows_a_file).alias("part")
+    part = F.coalesce(F.floor((F.col("before") + F.col("row")) / rows_a_file), F.lit(0)).alias("part")
     (
-        numbered.select(*schema.fieldNames(), part)
+        placed.join(large, "file", "left")
+        .select(*schema.fieldNames(), part)
         .repartition(day, "part")
         .withColumn("batch", F.lit(0))
         .drop("part")
@@ -160,12 +181,11 @@ def compact_layer(spark: SparkSession, source: str, target: str, schema: T.Struc
         .partitionBy(day, "batch")
         .parquet(target)
     )
-    copy = spark.read.schema(schema).parquet(target)
+    copied = files_of(spark.read.schema(schema).parquet(target), schema.fieldNames(), "compacted-files")
 
-    def content(rows: DataFrame):
-        return rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*schema.fieldNames()).cast("decimal(38,0)"))).first()
+    def content(of: DataFrame):
+        return of.agg(*[F.sum(F.col(c).cast("decimal(38,0)")) for c in ("n", "high", "low")]).first()
 
-    if content(stored) != content(copy):
+    if content(files) != content(copied):
         raise RuntimeError(f"{target} does not hold the rows of {source}; keep reading {source}")
-    per_file = copy.groupBy(day, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
-    return per_file.groupBy(day).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files"))
+    return copied.groupBy(F.col("day").alias(day)).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files"))

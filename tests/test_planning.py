@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import planning
 from ridelake.plans import analysis_jobs as aj
-from ridelake.plans.incremental import BRONZE_WITH_SOURCE, compact_layer
+from ridelake.plans.incremental import BRONZE_WITH_SOURCE, compact_layer, files_of
 from ridelake.schema import TRIP_COLUMNS
 from ridelake.sources.layers import read_layer, workspace
 
@@ -83,3 +83,14 @@ def test_compacting_keeps_every_row_in_few_files(spark):
         assert {tuple(r) for r in found.collect()} == {(dt.date(2016, 1, 1), 205, 3), (dt.date(2016, 1, 2), 25, 1)}
     before, after = (read_layer(spark, f"{root}/{name}", BRONZE_WITH_SOURCE).collect() for name in ("bronze", "compact"))
     assert Counter(before) == Counter(after)
+
+
+def test_the_sums_of_a_layers_files_tell_doubled_and_changed_rows(spark):
+    root = workspace(spark, "test-sums")
+    sums = []
+    for n, ids in enumerate(([1, 2, 3], [3, 1, 2], [1, 2, 3, 3], [1, 2, 4], [1, 1, 3])):
+        rows = spark.createDataFrame([(i, dt.date(2016, 1, 1)) for i in ids], "id long, day date")
+        rows.write.partitionBy("day").parquet(f"{root}/{n}")
+        found = files_of(spark.read.parquet(f"{root}/{n}"), ["day", "id"], "test-files")
+        sums.append(tuple(found.agg(F.sum("n"), F.sum("high"), F.sum("low")).first()))
+    assert sums[0] == sums[1] and len(set(sums)) == 4
